@@ -1,0 +1,58 @@
+"""Bounded-memory summaries: heavy hitters by mergeable Misra-Gries summaries.
+
+Each task keeps at most k counters for the tokens it reads (pandas value counts per
+Arrow batch, then the Misra-Gries reduction), and Spark sums the task summaries by token.
+Every estimate is at most the true count and at least the true count minus N/(k+1).
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: pd.Series, k: int) -> tuple[pd.Series, int]:
+    """Misra-Gries reduction of a count vector to at most k counters."""
+    if len(counts) <= k:
+        return counts, 0
+    cut = int(counts.nlargest(k + 1).iloc[-1])
+    kept = counts - cut
+    return kept[kept > 0], cut
+
+
+def _summaries(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            toks = batch["tokens"].explode().dropna()
+            total += len(toks)
+            if len(toks) == 0:
+                continue
+            summary = summary.add(toks.value_counts(), fill_value=0).astype("int64")
+            summary, _ = _reduce(summary, k)
+        out = pd.DataFrame({"token": summary.index.astype(str), "c": summary.values.astype("int64")})
+        out = pd.concat([out, pd.DataFrame({"token": [None], "c": [total]})], ignore_index=True)
+        yield out
+
+    return run
+
+
+def heavy_hitters(docs: DataFrame, tokens: str = "tokens", support: float = 0.001,
+                  guard: float = 0.0009, rel_error: float = 0.01) -> DataFrame:
+    """(token, n_est) for every token with count >= support * N and none below guard * N,
+    each estimate within rel_error of its true count; N is the total token count.
+
+    k is chosen so that N/(k+1) is below both the guard gap and the relative error.
+    """
+    eps = min(support - guard, rel_error * guard)
+    k = int(math.ceil(1.0 / eps))
+    n_total = docs.agg(F.sum(F.size(tokens)).alias("N")).first()["N"] or 0
+    parts = docs.select(F.col(tokens).alias("tokens")).mapInPandas(_summaries(k), "token string, c long")
+    merged = parts.where(F.col("token").isNotNull()).groupBy("token").agg(F.sum("c").alias("c"))
+    threshold = n_total * support - n_total / (k + 1)
+    return merged.where(F.col("c") >= F.lit(threshold)).select("token", F.col("c").alias("n_est"))
