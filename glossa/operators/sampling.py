@@ -86,14 +86,14 @@ def stratified_split(corpus: DataFrame, fraction: str | Decimal = "0.1", seed: i
 
 
 def epoch_batches(rows: DataFrame, epochs: int = 3, batch_size: int = 256, seed: int = SPLIT_SEED,
-                  key: str = "article_id", bucket_bits: int = 16) -> DataFrame:
+                  key: str = "article_id", bucket_bits: int = 16, first_epoch: int = 1) -> DataFrame:
     """Reshuffle rows every epoch and cut them into consecutive mini-batches.
 
     The order of epoch e is xxhash64(seed, e, key), then key. Exact global positions come
     from counts per (epoch, top hash bits) and a rank inside each bucket, so no task ever
     sorts the whole epoch. Output: (epoch, key, batch_no) with the short batch last.
     """
-    base = rows.select(key).withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    base = rows.select(key).withColumn("epoch", F.explode(F.sequence(F.lit(first_epoch), F.lit(epochs))))
     hashed = base.withColumn("_h", F.xxhash64(F.lit(seed), F.col("epoch"), F.col(key)))
     hashed = hashed.withColumn("_b", F.shiftright(F.col("_h"), 64 - bucket_bits))
     stats = hashed.groupBy("epoch", "_b").agg(F.count(F.lit(1)).alias("_n"))

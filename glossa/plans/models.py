@@ -102,3 +102,55 @@ def baseline_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
         "model", "accuracy", "macro_f1", "n_errors", F.coalesce("is_best", F.lit(False)).alias("is_best")
     )
     return out
+
+
+TRAIN_OUTPUT_SCHEMA = (
+    "model string, epochs_run int, best_epoch int, stopped_epoch int, best_dev_loss double, "
+    "test_accuracy double, test_macro_f1 double"
+)
+
+
+def train_and_measure(spark: SparkSession, tables_dir: str, kind: str, run_dir: str | None = None,
+                      features=None, **settings):
+    """Train one network on the featurized corpus and measure it on test.
+
+    Returns (summary row DataFrame, test predictions (article_id, y, prediction), result).
+    Writes the weights table, the per-epoch history and per-epoch checkpoints under run_dir.
+    """
+    from pyspark.sql import functions as F
+
+    from glossa.operators import evaluation as ev_ops
+    from glossa.operators import training
+    from glossa.plans.features import featurize_frames
+    from glossa.session import scratch_path
+
+    if features is None:
+        vocab, features = featurize_frames(spark, tables_dir)
+    else:
+        vocab, features = features
+    vocab_size = vocab.agg(F.max("token_id")).first()[0] + 1
+    cfg = training.TrainConfig(kind=kind, vocab_size=vocab_size, **settings)
+    run_dir = run_dir or scratch_path(spark, f"train_{kind}")
+    res = training.train(features, cfg, f"{run_dir}/epochs")
+    spark.createDataFrame(neural.params_to_rows(res.params, kind),
+                          "model_name string, tensor string, shape array<int>, values array<float>") \
+        .write.mode("overwrite").parquet(f"{run_dir}/weights")
+    spark.createDataFrame([(kind, h["epoch"], h["train_loss"], h["dev_loss"]) for h in res.history],
+                          "model string, epoch int, train_loss double, dev_loss double") \
+        .write.mode("overwrite").parquet(f"{run_dir}/history")
+    test = features.where(F.col("split") == "test")
+    scored = neural.score(test, res.params).join(test.select("article_id", "y"), "article_id")
+    preds = scored.select(F.lit(0).cast("long").alias("run_id"), "article_id", "y", "prediction", "logits").persist()
+    acc = ev_ops.accuracy(preds).first()
+    f1 = ev_ops.macro_f1(ev_ops.confusion_counts(preds)).first()
+    row = (kind, res.epochs_run, res.best_epoch, res.stopped_epoch, res.best_dev_loss,
+           None if acc is None else acc["accuracy"], None if f1 is None else f1["macro_f1"])
+    return spark.createDataFrame([row], TRAIN_OUTPUT_SCHEMA), preds, res
+
+
+def train_cnn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return train_and_measure(spark, tables_dir, "cnn")[0]
+
+
+def train_lstm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return train_and_measure(spark, tables_dir, "lstm")[0]
