@@ -104,6 +104,10 @@ def baseline_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+# Forget-gate bias added at initialisation of the recurrent network, so that the cell
+# state can carry the text through the trailing padding it reads.
+LSTM_FORGET_BIAS = 3.0
+
 TRAIN_OUTPUT_SCHEMA = (
     "model string, epochs_run int, best_epoch int, stopped_epoch int, best_dev_loss double, "
     "test_accuracy double, test_macro_f1 double"
@@ -153,4 +157,54 @@ def train_cnn(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_lstm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return train_and_measure(spark, tables_dir, "lstm")[0]
+    return train_and_measure(spark, tables_dir, "lstm", forget_bias=LSTM_FORGET_BIAS)[0]
+
+
+def run_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load to report for both networks: split, encode, train CNN then LSTM, evaluate on
+    test, pick the winner by macro-F1 (the later model on a tie) and write every model's
+    metrics and history as JSON and its sampled error report as CSV, plus the winner's.
+
+    Returns one row per model: model, accuracy, macro_f1, n_errors, best_epoch,
+    stopped_epoch, is_best.
+    """
+    from pyspark.sql import functions as F
+
+    from glossa.operators import errors as err_ops
+    from glossa.operators import evaluation as ev_ops
+    from glossa.plans.features import featurize_frames
+    from glossa.session import scratch_path
+    from glossa.sources import sinks
+    from glossa.sources.corpus import distinct_articles, read_articles, read_class_names
+
+    root = scratch_path(spark, "experiment")
+    frames = featurize_frames(spark, tables_dir)
+    preds, summaries = [], []
+    for order, kind in enumerate(["cnn", "lstm"]):
+        extra = {"forget_bias": LSTM_FORGET_BIAS} if kind == "lstm" else {}
+        row, p, res = train_and_measure(spark, tables_dir, kind, run_dir=f"{root}/{kind}", features=frames, **extra)
+        preds.append(p.withColumn("run_id", F.lit(order).cast("long")).drop("logits"))
+        summaries.append((order, kind, res.best_epoch, res.stopped_epoch,
+                          [h["train_loss"] for h in res.history], [h["dev_loss"] for h in res.history]))
+    ev = preds[0].unionByName(preds[1]).persist()
+    meta = spark.createDataFrame(summaries, "run_id long, model string, best_epoch int, stopped_epoch int, "
+                                            "train_loss array<double>, val_loss array<double>")
+    metrics = ev_ops.evaluate(ev).join(
+        ev_ops.accuracy(ev).select("run_id", (F.col("n") - F.col("n_correct")).alias("n_errors")), "run_id"
+    ).join(meta, "run_id")
+    sinks.write_json_records(metrics.select("model", "accuracy", "macro_f1", "confusion_matrix"),
+                             f"{root}/metrics", partition_col="model")
+    sinks.write_json_records(meta.select("model", "train_loss", "val_loss", "stopped_epoch"),
+                             f"{root}/history", partition_col="model")
+    corpus = distinct_articles(read_articles(spark, tables_dir))
+    report = err_ops.error_report(err_ops.sample_errors(err_ops.filter_errors(ev), 10), corpus,
+                                  read_class_names(spark, tables_dir))
+    sinks.write_report_csv(report, f"{root}/errors")
+    best = ev_ops.best_run(metrics.select("run_id", "macro_f1")).first()
+    best_model = metrics.where(F.col("run_id") == best["run_id"]).first()["model"].upper()
+    sinks.write_single_report(report.where(F.col("run_id") == best["run_id"]),
+                              f"{root}/best_model_{best_model}_misclassified.csv")
+    return metrics.select(
+        "model", "accuracy", "macro_f1", "n_errors", "best_epoch", "stopped_epoch",
+        (F.col("run_id") == F.lit(best["run_id"])).alias("is_best"),
+    )

@@ -1,0 +1,22 @@
+from collections import Counter
+
+from glossa.operators import sketches
+
+
+def test_heavy_hitters_bounds(spark):
+    import random
+
+    rng = random.Random(5)
+    vocab = [f"t{i}" for i in range(3000)]
+    weights = [1.0 / (i + 1) for i in range(3000)]
+    docs = [(i, rng.choices(vocab, weights, k=rng.randint(0, 200))) for i in range(800)]
+    df = spark.createDataFrame(docs, "article_id long, tokens array<string>").repartition(6)
+    true = Counter(t for _, toks in docs for t in toks)
+    n = sum(true.values())
+    got = {r.token: r.n_est for r in sketches.heavy_hitters(df, "tokens", support=0.001).collect()}
+    for t, c in true.items():
+        if c >= 0.001 * n:
+            assert t in got
+    for t, est in got.items():
+        assert true[t] >= 0.0009 * n
+        assert abs(est - true[t]) <= 0.01 * true[t]
