@@ -18,8 +18,15 @@ WHITESPACE = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 )
 
+# The same white-space set as individual characters, for trimming both ends.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 _NOT_KEPT = f"[^a-z0-9{WHITESPACE}]"
-_OUTER_SPACE = f"^[{WHITESPACE}]+|[{WHITESPACE}]+$"
+_SPACE_RUN = f"[{WHITESPACE}]+"
 _TOKEN = f"[^{WHITESPACE}]+"
 
 
@@ -31,12 +38,17 @@ def clean_text(text) -> Column:
     """Cleaned text; a null text cleans to the empty string."""
     lowered = F.lower(F.coalesce(_col(text), F.lit("")))
     kept = F.regexp_replace(lowered, _NOT_KEPT, "")
-    return F.regexp_replace(kept, _OUTER_SPACE, "")
+    return F.btrim(kept, F.lit(WHITESPACE_CHARS))
 
 
 def tokenize(cleaned) -> Column:
-    """Tokens of an already cleaned text, in order; never an empty token."""
-    return F.regexp_extract_all(_col(cleaned), F.lit(_TOKEN), 0)
+    """Tokens of an already cleaned text, in order; never an empty token.
+
+    Cleaned text has no white space at either end, so splitting on white-space runs
+    yields no empty token except for the empty text, which gives [].
+    """
+    c = _col(cleaned)
+    return F.when(c == "", F.array().cast("array<string>")).otherwise(F.split(c, _SPACE_RUN))
 
 
 def tokens_of(text) -> Column:
