@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from glossa.functions.text import clean_text, tokenize
 from glossa.operators.sampling import stratified_split
+from glossa.session import scratch_path, write_and_reload
 from glossa.sources.corpus import labelled_articles, read_articles
 
 DEV_FRACTION = "0.1"
@@ -20,11 +21,17 @@ def with_tokens(df: DataFrame, text: str = "description") -> DataFrame:
 
 
 def split_corpus(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """Distinct labelled articles with split train/dev/test (shipped test stays test)."""
+    """Distinct labelled articles with split train/dev/test (shipped test stays test).
+
+    The split reads the corpus three times (class counts, the boundary bucket, the final
+    assignment), so the de-duplicated corpus is written once and re-read, then
+    hash-partitioned by article_id for the per-article steps that follow.
+    """
     corpus = labelled_articles(read_articles(spark, tables_dir))
     if columns is not None:
         keep = list(dict.fromkeys(["article_id", "label", "y", "split"] + columns))
         corpus = corpus.select(*keep)
+    corpus = write_and_reload(corpus, scratch_path(spark, "labelled")).repartition("article_id")
     return stratified_split(corpus, fraction=DEV_FRACTION)
 
 

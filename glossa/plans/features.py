@@ -214,6 +214,7 @@ def tfidf_frames(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
     """(idf table, weights): L2-normalised TF-IDF over the train vocabulary."""
     split = with_tokens(split_corpus(spark, tables_dir, columns=["description"]))
     split = write_and_reload(split.select("article_id", "split", "y", "tokens"), scratch_path(spark, "tokens"))
+    split = split.repartition("article_id")
     vocab = vocab_ops.build_vocab(train_rows(split), max_tokens=MAX_TOKENS)
     idf, weights = tfidf_weights(split, vocab, train_filter=F.col("split") == "train")
     idf = write_and_reload(idf, scratch_path(spark, "idf"))
