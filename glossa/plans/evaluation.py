@@ -70,13 +70,23 @@ def confusion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def evaluate_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     ev = ev_ops.evaluate(evaluated(spark, tables_dir))
     return ev.join(F.broadcast(_runs(spark, tables_dir)), "run_id", "left").select(
         "run_id", "model", "accuracy", "macro_f1", "confusion_matrix"
     )
 
 
+def evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One metrics record per run, also written as one JSON record per run."""
+    from glossa.session import scratch_path, write_and_reload
+    from glossa.sources import sinks
+
+    metrics = write_and_reload(evaluate_frame(spark, tables_dir), scratch_path(spark, "evaluate"))
+    sinks.write_json_records(metrics.repartition("run_id"), scratch_path(spark, "metrics_json"))
+    return metrics
+
+
 def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     f1 = macro_f1(spark, tables_dir)
     best = ev_ops.best_run(f1)

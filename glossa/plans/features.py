@@ -47,10 +47,20 @@ def zero_base_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def name_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labels with class names. Labels without a name are reported and excluded; see
-    `unnamed_labels` for the error listing."""
-    named, _ = corpus_src.name_labels(corpus_src.read_articles(spark, tables_dir),
-                                      corpus_src.read_class_names(spark, tables_dir))
+    """Labels with class names. A non-null label without a class name is an error: those
+    articles are written to an error table, logged, and left out of the result."""
+    import logging
+
+    named, unknown = corpus_src.name_labels(corpus_src.read_articles(spark, tables_dir),
+                                            corpus_src.read_class_names(spark, tables_dir))
+    path = scratch_path(spark, "unnamed_labels")
+    errors = write_and_reload(unknown, path)
+    sample = errors.orderBy("article_id").limit(20).collect()
+    if sample:
+        logging.getLogger("glossa").error(
+            "labels without a class name (table %s): %s", path,
+            ", ".join(f"{r['article_id']}={r['label']}" for r in sample),
+        )
     return named
 
 

@@ -12,7 +12,7 @@ from glossa.sources import sinks
 
 
 def write_metrics_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    metrics = ev_plans.evaluate(spark, tables_dir).select("run_id", "accuracy", "macro_f1", "confusion_matrix")
+    metrics = ev_plans.evaluate_frame(spark, tables_dir).select("run_id", "accuracy", "macro_f1", "confusion_matrix")
     path = scratch_path(spark, "metrics_json")
     sinks.write_json_records(metrics.repartition("run_id"), path)
     return sinks.read_json_records(spark, path, sinks.METRICS_SCHEMA)
