@@ -184,3 +184,26 @@ def error_report(spark: SparkSession, tables_dir: str, n_samples: int | None = 1
     sampled = err_ops.sample_errors(errs, n_samples)
     corpus = distinct_articles(read_articles(spark, tables_dir))
     return err_ops.error_report(sampled, corpus, read_class_names(spark, tables_dir))
+
+
+def hardest_articles(spark: SparkSession, tables_dir: str, min_runs: int = 2) -> DataFrame:
+    """Test articles that several runs get wrong: (article_id, y, n_runs, n_wrong,
+    wrong_share, top_wrong_prediction). Articles every model misses are the first place
+    to look for label noise."""
+    ev = evaluated(spark, tables_dir)
+    wrong = (F.col("y") != F.col("prediction")).cast("long")
+    per_article = ev.groupBy("article_id", "y").agg(
+        F.count(F.lit(1)).alias("n_runs"), F.sum(wrong).alias("n_wrong")
+    )
+    votes = ev.where(F.col("y") != F.col("prediction")).groupBy("article_id", "prediction").agg(
+        F.count(F.lit(1)).alias("_v")
+    )
+    top = votes.groupBy("article_id").agg(
+        F.max_by("prediction", F.struct(F.col("_v"), -F.col("prediction"))).alias("top_wrong_prediction")
+    )
+    return (
+        per_article.where((F.col("n_wrong") >= min_runs))
+        .join(top, "article_id", "left")
+        .withColumn("wrong_share", (F.col("n_wrong") / F.col("n_runs")).cast("double"))
+        .select("article_id", "y", "n_runs", "n_wrong", "wrong_share", "top_wrong_prediction")
+    )

@@ -265,3 +265,14 @@ def approx_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("q")[1].cast("int").alias("p90"),
         F.col("q")[2].cast("int").alias("p99"),
     )
+
+
+def source_label_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publishing source: labelled articles, articles per class and the share of the
+    most common class, to spot feeds whose labels lean to one topic."""
+    labelled = corpus_src.labelled_articles(corpus_src.read_articles(spark, tables_dir))
+    per_class = labelled.groupBy("source").pivot("label", [1, 2, 3, 4]).agg(F.count(F.lit(1)))
+    per_class = per_class.select("source", *[F.coalesce(F.col(str(c)), F.lit(0)).alias(f"n_label_{c}") for c in (1, 2, 3, 4)])
+    total = sum(F.col(f"n_label_{c}") for c in (1, 2, 3, 4))
+    top = F.greatest(*[F.col(f"n_label_{c}") for c in (1, 2, 3, 4)])
+    return per_class.withColumn("n", total).withColumn("top_share", (top / F.col("n")).cast("double"))

@@ -70,3 +70,26 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("run_id", "model", "finished", F.coalesce("n_attempts", F.lit(0)).cast("int").alias("n_attempts"),
                 "best_epoch", "stopped_epoch", "accuracy", "macro_f1")
     )
+
+
+def overfitting_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and resolved epoch: train and dev loss, their gap (dev - train), the change
+    of the gap since the previous epoch, and whether the dev loss rose while the train loss
+    fell, the usual sign that a run has begun to overfit."""
+    from pyspark.sql import Window
+
+    epochs = hist.resolved_epochs(_log(spark, tables_dir))
+    w = Window.partitionBy("run_id").orderBy("epoch")
+    gap = F.col("dev_loss") - F.col("train_loss")
+    return (
+        epochs.withColumn("gap", gap)
+        .withColumn("gap_change", F.col("gap") - F.lag("gap").over(w))
+        .withColumn(
+            "diverging",
+            F.coalesce(
+                (F.col("dev_loss") > F.lag("dev_loss").over(w)) & (F.col("train_loss") < F.lag("train_loss").over(w)),
+                F.lit(False),
+            ),
+        )
+        .select("run_id", "epoch", "train_loss", "dev_loss", "gap", "gap_change", "diverging")
+    )
