@@ -36,14 +36,14 @@ def _names(spark, tables_dir, label_col, name_col):
 
 def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     preds = ev_ops.predictions(_scores(spark, tables_dir)).dropDuplicates(ev_ops.SCORE_KEY)
-    return preds.join(F.broadcast(_runs(spark, tables_dir)), "run_id", "left").select(
+    return preds.join(_runs(spark, tables_dir), "run_id", "left").select(
         "run_id", "model", "article_id", "prediction"
     )
 
 
 def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     acc = ev_ops.accuracy(evaluated(spark, tables_dir))
-    return acc.join(F.broadcast(_runs(spark, tables_dir)), "run_id", "left").select(
+    return acc.join(_runs(spark, tables_dir), "run_id", "left").select(
         "run_id", "model", "n", "n_correct", "accuracy"
     )
 
@@ -72,7 +72,7 @@ def confusion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     ev = ev_ops.evaluate(evaluated(spark, tables_dir))
-    return ev.join(F.broadcast(_runs(spark, tables_dir)), "run_id", "left").select(
+    return ev.join(_runs(spark, tables_dir), "run_id", "left").select(
         "run_id", "model", "accuracy", "macro_f1", "confusion_matrix"
     )
 
@@ -90,7 +90,7 @@ def evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     f1 = macro_f1(spark, tables_dir)
     best = ev_ops.best_run(f1)
-    return best.join(F.broadcast(_runs(spark, tables_dir)), "run_id", "left").select("run_id", "model", "macro_f1")
+    return best.join(_runs(spark, tables_dir), "run_id", "left").select("run_id", "model", "macro_f1")
 
 
 def per_class_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

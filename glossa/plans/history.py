@@ -36,7 +36,7 @@ def early_stopping(spark: SparkSession, tables_dir: str) -> DataFrame:
 def learning_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     curves = hist.learning_curves(hist.resolved_epochs(_log(spark, tables_dir)), _patience(spark, tables_dir))
     models = _runs(spark, tables_dir).select("run_id", F.lower("model").alias("model"))
-    return curves.join(F.broadcast(models), "run_id", "left").select(
+    return curves.join(models, "run_id", "left").select(
         "run_id", "model", "epoch", "train_loss", "dev_loss", "is_best", "is_stop"
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glossa.functions.text import WHITESPACE
+from glossa.session import join_checked
 
 LINE_KEY = ["file_name", "line_no"]
 CORPUS_COLUMNS = ["file_name", "line_no", "split", "label", "y", "title", "description"]
@@ -39,7 +40,7 @@ def read_landed_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     blocks = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     w = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    numbered = raw.join(F.broadcast(blocks), ["file_name", "_block"])
+    numbered = join_checked(raw, blocks, ["file_name", "_block"])
     line_no = F.col("_before") + (F.col("_mid") - F.col("_first")) + 1
     return numbered.select("file_name", line_no.cast("long").alias("line_no"), "payload", "landed_at")
 

@@ -194,7 +194,7 @@ def start_early_stop_monitor(log: DataFrame, runs: DataFrame, out: str, checkpoi
     by the epoch count; a later attempt replaces an earlier one."""
     use_rocksdb_state(log.sparkSession)
     dev = log.where(F.col("phase") == "dev").select("run_id", "attempt", "epoch", "loss")
-    dev = dev.join(F.broadcast(runs.select("run_id", "patience")), "run_id", "left")
+    dev = dev.join(runs.select("run_id", "patience"), "run_id", "left")
     out_rows = dev.groupBy("run_id").applyInPandasWithState(
         _monitor, MONITOR_SCHEMA, _MONITOR_STATE, "update", GroupStateTimeout.NoTimeout
     )
