@@ -116,7 +116,7 @@ def epoch_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = with_tokens(_distinct(spark, tables_dir))
-    return vocab_ops.token_counts(docs).withColumnRenamed("first_article_id", "first_article_id")
+    return vocab_ops.token_counts(docs)
 
 
 def fitted_vocab(spark: SparkSession, tables_dir: str, max_tokens: int = MAX_TOKENS) -> DataFrame:

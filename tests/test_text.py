@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from glossa.functions.text import clean_text, tokenize
 
