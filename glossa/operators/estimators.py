@@ -60,13 +60,15 @@ class VocabularyEncoderModel(Model, _EncoderParams):
 class NetworkClassifierModel(Model):
     """A trained CNN or LSTM: adds `logits` and `prediction` (first largest logit)."""
 
-    def __init__(self, params: dict | None = None, key: str = "article_id", ids_col: str = "ids"):
+    def __init__(self, params: dict | None = None, key: str = "article_id", ids_col: str = "ids",
+                 mask_padding: bool = False):
         super().__init__()
         self.network_params = params
+        self.mask_padding = mask_padding
         self.key = key
         self.ids_col = ids_col
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         rows = dataset.select(self.key, F.col(self.ids_col).alias("ids"))
-        scored = neural.score(rows, self.network_params, key=self.key)
+        scored = neural.score(rows, self.network_params, key=self.key, mask_padding=self.mask_padding)
         return dataset.join(scored, self.key)

@@ -143,7 +143,9 @@ def train_and_measure(spark: SparkSession, tables_dir: str, kind: str, run_dir:
                           "model string, epoch int, train_loss double, dev_loss double") \
         .write.mode("overwrite").parquet(f"{run_dir}/history")
     test = features.where(F.col("split") == "test")
-    scored = neural.score(test, res.params).join(test.select("article_id", "y"), "article_id")
+    scored = neural.score(test, res.params, mask_padding=cfg.mask_padding).join(
+        test.select("article_id", "y"), "article_id"
+    )
     preds = scored.select(F.lit(0).cast("long").alias("run_id"), "article_id", "y", "prediction", "logits").persist()
     acc = ev_ops.accuracy(preds).first()
     f1 = ev_ops.macro_f1(ev_ops.confusion_counts(preds)).first()
