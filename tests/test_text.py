@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from glossa.functions.text import clean_text, tokenize
 
@@ -59,3 +61,22 @@ def test_no_python_udf_in_text_plan(spark):
     df = spark.createDataFrame([("x y",)], "t string").select(tokenize(clean_text("t")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_matches_python_rules_on_the_whole_bmp(spark):
+    chars = [chr(c) for c in range(1, 0x10000) if not 0xD800 <= c <= 0xDFFF]
+    text = "".join(f"a{c}b " for c in chars)
+    got = spark.createDataFrame([(text,)], "t string").select(clean_text("t").alias("c")).first()["c"]
+    assert got == _python_clean(text)
+
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=40), min_size=1, max_size=60))
+def test_property_clean_and_tokens_match_python(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    rows = df.select("i", clean_text("t").alias("c"), tokenize(clean_text("t")).alias("k")).collect()
+    for r in rows:
+        want = _python_clean(texts[r["i"]])
+        assert r["c"] == want
+        assert r["k"] == want.split()
