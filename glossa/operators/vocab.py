@@ -17,7 +17,6 @@ RESERVED = 2
 # Vocabularies up to this many entries are broadcast to the encoding tasks.
 BROADCAST_VOCAB_ROWS = 5_000_000
 
-_OFFSET_SHIFT = 2 ** 32
 
 
 def term_frequencies(docs: DataFrame, key: str = "article_id", tokens: str = "tokens",
@@ -47,16 +46,21 @@ def token_counts(docs: DataFrame, key: str = "article_id", tokens: str = "tokens
 
 
 def ranked_token_counts(docs: DataFrame, key: str = "article_id", tokens: str = "tokens") -> DataFrame:
-    """(token, freq, first_seen): counts with the first appearance packed as one decimal.
+    """(token, freq, first_key, first_offset): counts and the first appearance.
 
-    first_seen = key * 2^32 + offset orders by (key, offset) exactly and keeps the
-    aggregate a hash aggregate (a struct minimum would force a sort aggregate).
+    Occurrences are first grouped per (document, token), keeping the count and the first
+    offset; grouping by token then takes the offset belonging to the smallest key with
+    min_by. Both steps are hash aggregates over fixed-width values, and the first one runs
+    in place on a corpus partitioned by key.
     """
     exploded = docs.select(key, F.posexplode(tokens).alias("offset", "token"))
-    packed = F.col(key).cast("decimal(38,0)") * F.lit(_OFFSET_SHIFT) + F.col("offset")
-    return exploded.groupBy("token").agg(
-        F.count(F.lit(1)).alias("freq"),
-        F.min(packed.cast("decimal(38,0)")).alias("first_seen"),
+    per_doc = exploded.groupBy(key, "token").agg(
+        F.count(F.lit(1)).alias("_c"), F.min("offset").alias("_o")
+    )
+    return per_doc.groupBy("token").agg(
+        F.sum("_c").alias("freq"),
+        F.min(key).alias("first_key"),
+        F.min_by("_o", key).alias("first_offset"),
     )
 
 
@@ -71,11 +75,9 @@ def build_vocab(docs: DataFrame, max_tokens: int = 10000, key: str = "article_id
     k = max_tokens - RESERVED
     if k <= 0:
         return reserved
-    top = ranked_token_counts(docs, key, tokens).orderBy(F.desc("freq"), F.asc("first_seen")).limit(k)
-    ranked = top.withColumn(
-        "token_id",
-        (F.row_number().over(Window.orderBy(F.desc("freq"), F.asc("first_seen"))) + RESERVED - 1).cast("int"),
-    )
+    order = [F.desc("freq"), F.asc("first_key"), F.asc("first_offset")]
+    top = ranked_token_counts(docs, key, tokens).orderBy(*order).limit(k)
+    ranked = top.withColumn("token_id", (F.row_number().over(Window.orderBy(*order)) + RESERVED - 1).cast("int"))
     return reserved.unionByName(ranked.select("token_id", "token", F.col("freq").cast("long")))
 
 
