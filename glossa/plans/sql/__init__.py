@@ -11,5 +11,5 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def oracle_queries() -> dict[str, str]:
+def reference_queries() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
