@@ -7,11 +7,11 @@ between j and j + 1; once every register is below j, later visits can't change i
 out. Documents that agree in one of 32 bands of four registers are candidates: two with a
 similarity of 0.75 miss each other in all bands with a probability of 5 in a million.
 
-Candidates are compared in three rounds, so that a group of copies never costs all its pairs:
-every document of a band bucket with the bucket's hub (the document that shares the most
-buckets, which lies near the middle of its group); then, where a bucket still holds several
-components, each outsider with its most similar partner in each other component; then all pairs
-that still lie in different components. Registers estimate the similarity first, full sets decide.
+Candidates are compared in two rounds, so that a group of copies never costs all its pairs. First
+every document of a band bucket meets the bucket's hub: the document that shares the most buckets,
+which lies near the middle of its group. Then, where a bucket still holds several components, the
+documents outside the largest one meet all others of the bucket. Registers estimate the similarity
+first, full sets decide, and a document gets at most one link to each other component.
 """
 
 from __future__ import annotations
@@ -116,56 +116,73 @@ def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select([0, 1]).filter(pa.array((one == two).mean(1) >= LEAST_AGREEMENT))
 
 
-def _cross(best_only: bool):
-    """Compares, in each cell of a bucket, outsiders with documents of other components."""
-
-    def pairs(cell: list[tuple]) -> np.ndarray:
-        asks = [r for r in cell if r[3]]
-        has = [r for r in cell if not r[3]]
-        if not asks or not has:
-            return np.zeros((0, 2), np.int64)
-        (one, own, mine), (two, other, theirs) = (
-            (np.array([r[4] for r in x]), np.array([r[5] for r in x]), np.array([np.frombuffer(r[6], np.uint16) for r in x]))
-            for x in (asks, has))
-        found = []
-        for i in range(len(asks)):
-            near = (theirs == mine[i]).mean(1)
-            fit = np.flatnonzero((near >= LEAST_AGREEMENT) & (other != own[i]))
-            if best_only and len(fit):
-                fit = fit[np.lexsort((two[fit], -near[fit], other[fit]))]
-                fit = fit[np.unique(other[fit], return_index=True)[1]]
-            found += [(min(one[i], two[k]), max(one[i], two[k])) for k in fit]
-        return np.array(found, np.int64).reshape(-1, 2)
+def _cells(handle, names: list[str]):
+    """Applies `handle` to the rows of each cell (band, ask, part), which follow each other."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell: list[tuple] = []
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 if cell and cell[0][:3] != row[:3]:
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, pairs(cell).T)), names=["a", "b"])
+                    if found := handle([r for r in cell if r[3]], [r for r in cell if not r[3]]):
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=names)
                     cell = []
                 cell.append(row)
-        if cell:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, pairs(cell).T)), names=["a", "b"])
+        if cell and (found := handle([r for r in cell if r[3]], [r for r in cell if not r[3]])):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=names)
 
     return run
 
 
+def _likely(asks: list[tuple], has: list[tuple]) -> list[tuple]:
+    """The rows of a cell, without their registers, that agree often enough with a row of another component."""
+    if not asks or not has:
+        return []
+    theirs, component = np.array([np.frombuffer(r[6], np.uint16) for r in has]), np.array([r[5] for r in has])
+    out, wanted = [], np.zeros(len(has), bool)
+    for row in asks:
+        near = ((theirs == np.frombuffer(row[6], np.uint16)).mean(1) >= LEAST_AGREEMENT) & (component != row[5])
+        if near.any():
+            out.append(row[:6])
+            wanted |= near
+    return out + [has[i][:6] for i in np.flatnonzero(wanted)]
+
+
+def _linked(asks: list[tuple], has: list[tuple]) -> list[tuple]:
+    """For each asking row one link to each other component with a similar enough full set."""
+    if not asks or not has:
+        return []
+    sizes = np.array([len(r[6]) for r in has])
+    sets, starts = np.concatenate([np.array(r[6], np.int64) for r in has]), np.cumsum(sizes) - sizes
+    out = []
+    for row in asks:
+        own = np.array(row[6], np.int64)
+        at = np.minimum(np.searchsorted(own, sets), len(own) - 1)
+        shared = np.add.reduceat((own[at] == sets).astype(np.int64), starts)
+        partner = {has[i][5]: has[i][4] for i in np.flatnonzero(100 * shared >= 75 * (sizes + len(own) - shared))}
+        out += [(min(row[4], other), max(row[4], other)) for component, other in partner.items() if component != row[5]]
+    return out
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for at in range(0, whole.num_rows, 512):
             batch = whole.slice(at, 512)
-            sets = pa.array([s.view(np.int64) for s in shingle_sets(batch.column(1))], pa.list_(pa.int64()))
+            sets = pa.array([np.sort(s.view(np.int64)) for s in shingle_sets(batch.column(1))], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), sets], names=["id", "shingles"])
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets have a Jaccard similarity of 0.75 or more."""
-    ids = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidates")
+def _full_sets(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The shingles of the documents with the given distinct ids."""
+    ids = written(ids, "candidates")
     if count_at_most(ids, 1_000_000) <= 1_000_000:
         ids = F.broadcast(ids)
-    sets = written(texts.join(ids, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>")
-                   .dropDuplicates(["id"]), "shingles")
+    return written(texts.join(ids, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>").dropDuplicates(["id"]), "shingles")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose full shingle sets have a Jaccard similarity of 0.75 or more."""
+    sets = _full_sets(pairs.select("a").union(pairs.select("b")).distinct().toDF("id"), texts)
     both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
     shared = F.size(F.array_intersect("one", "two"))
     return both.where(100 * shared >= 75 * (F.size("one") + F.size("two") - shared)).select("a", "b")
@@ -200,28 +217,29 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     # A document's rows may hold several texts; their nodes belong together.
     member = with_words.groupBy("set_key").agg(F.min("id").alias("node"))
     same = with_words.join(member, "set_key").where("id != node").select(F.col("id").alias("a"), F.col("node").alias("b"))
-    for best_only in (True, False):
-        found = components(links)
-        placed = shared.join(found.withColumnRenamed("node", "id"), "id", "left").select(
-            "band", "id", F.coalesce("component", "id").alias("component"))
-        largest = placed.groupBy("band", "component").count().groupBy("band").agg(
-            F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("size"))
-        open_ = largest.where("main.count < size").select(
-            "band", F.col("main.component").alias("main"),
-            F.ceil((F.col("size") - F.col("main.count")) / BLOCK).cast("int").alias("asks"),
-            F.ceil(F.col("size") / BLOCK).cast("int").alias("parts"))
-        rows = placed.join(open_, "band").join(registers, "id")
-        outside = rows.where("component != main").select(
-            "band", F.pmod(F.hash("id"), "asks").alias("ask"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-            F.lit(True).alias("asking"), "id", "component", "registers")
-        inside = rows.select(
-            "band", F.explode(F.sequence(F.lit(0), F.col("asks") - 1)).alias("ask"), F.pmod(F.hash("id"), "parts").alias("part"),
-            F.lit(False).alias("asking"), "id", "component", "registers")
-        cells = outside.unionByName(inside).repartition("band", "ask", "part").sortWithinPartitions("band", "ask", "part")
-        pairs = written(cells.mapInArrow(_cross(best_only), "a long, b long").distinct(), "pairs")
-        if pairs.isEmpty():
-            break
-        links = written(links.unionByName(_verified(pairs, texts)), "links")
+    found = components(links)
+    placed = shared.join(found.withColumnRenamed("node", "id"), "id", "left").select(
+        "band", "id", F.coalesce("component", "id").alias("component"))
+    largest = placed.groupBy("band", "component").count().groupBy("band").agg(
+        F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("size"))
+    open_ = largest.where("main.count < size").select(
+        "band", F.col("main.component").alias("main"),
+        F.ceil((F.col("size") - F.col("main.count")) / BLOCK).cast("int").alias("asks"),
+        F.ceil(F.col("size") / BLOCK).cast("int").alias("parts"))
+    rows = placed.join(open_, "band").join(registers, "id")
+    cell = ["band", "ask", "part"]
+    outside = rows.where("component != main").select(
+        "band", F.pmod(F.hash("id"), "asks").alias("ask"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        F.lit(True).alias("asking"), "id", "component", "registers")
+    inside = rows.select(
+        "band", F.explode(F.sequence(F.lit(0), F.col("asks") - 1)).alias("ask"), F.pmod(F.hash("id"), "parts").alias("part"),
+        F.lit(False).alias("asking"), "id", "component", "registers")
+    cells = outside.unionByName(inside).repartition(*cell).sortWithinPartitions(*cell)
+    names = [*cell, "asking", "id", "component"]
+    likely = written(cells.mapInArrow(_cells(_likely, names), "band long, ask long, part long, asking boolean, id long, component long"), "likely")
+    sets = _full_sets(likely.select("id").distinct(), texts)
+    cells = likely.join(sets, "id").select(*names, "shingles").repartition(*cell).sortWithinPartitions(*cell)
+    links = links.unionByName(cells.mapInArrow(_cells(_linked, ["a", "b"]), "a long, b long"))
     found = components(links.unionByName(same))
     return sketches.join(found.withColumnRenamed("node", "id"), "id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"),
