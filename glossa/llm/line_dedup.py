@@ -128,7 +128,7 @@ def without_repeated_passages(
     whole = F.split("text", "\n")
     left = F.when(F.col("removed").isNull(), F.col("text")).otherwise(
         F.array_join(F.filter(whole, lambda line, i: ~F.array_contains("removed", i)), "\n"))
-    return rows.join(cut, ["id", "text_key"], "left").select(
+    return rows.join(cut.hint("merge"), ["id", "text_key"], "left").select(
         "doc_id", F.coalesce(F.size(whole), F.lit(0)).alias("n_lines"), F.coalesce("removed", F.array().cast("array<int>")).alias("removed"), left.alias("text"))
 
 
