@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from glossa.llm import huffman
-from glossa.llm.rows import known_id
+from glossa.llm.rows import known_id, written
 from glossa.session import read_table, scratch_path
 
 BLOCK_TOKENS = 1 << 20
@@ -30,8 +31,7 @@ FILE_TOKENS = 16 << 20
 #: Words whose ids a process remembers.
 KNOWN_WORDS = 1_000_000
 
-_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace()]
-_NEXT_TO_SPACE = [a + b for c in _SPACES for a, b in ((c, " "), (" ", c), (c, "\n"), ("\n", c))]
+_OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 _CODED = "part int, id long, doc_id long, n_tokens long, coded binary, checkpoints array<int>"
@@ -39,15 +39,41 @@ _BLOCK = "part int, block int, start long, ids array<long>, doc_ids array<long>,
 _TOKENS = "doc_id long, id long, start long, ids binary"
 
 
+def _byte_letters() -> dict[int, str]:
+    """The printable letter that stands for each byte in byte-level vocabularies: itself, or the next one from U+0100."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+_LETTERS = _byte_letters()
+
+
 class _Words(dict):
-    """The ids of words as bytes of 32-bit integers; the tokenizer sees each word with what stands before it."""
+    """The ids of words as bytes of 32-bit integers; the tokenizer sees each word with what stands before it.
+
+    A word of Latin letters is one unit to the tokenizer, and goes straight to its merge model; so
+    does one before a closing mark.
+    """
 
     def __init__(self, tokenizer: Tokenizer, before: str):
         super().__init__()
-        self.tokenizer, self.before = tokenizer, before
+        self.model, self.before = tokenizer.model, before
+        self.encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        self.marks = {c: self._bytes(self.encode(c)) for c in ".,;:!?"}
+
+    @staticmethod
+    def _bytes(ids: list[int]) -> bytes:
+        return array("I", ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(self.before + word, add_special_tokens=False).ids, "<u4").tobytes()
+        if word.isalpha() and max(word) < "\u0250":
+            unit = (self.before + word).encode().decode("latin-1").translate(_LETTERS)
+            ids = self._bytes([t.id for t in self.model.tokenize(unit)])
+        elif word[-1:] in self.marks and word[:-1].isalpha() and max(word) < "\u0250":
+            return self[word[:-1]] + self.marks[word[-1]]
+        else:
+            ids = self._bytes(self.encode(self.before + word))
         if len(self) < KNOWN_WORDS:
             self[word] = ids
         return ids
@@ -72,7 +98,7 @@ def token_ids(text: str, inner: _Words, first: _Words) -> bytes:
     A byte-level tokenizer never joins characters across a single space or line feed between two
     others, so a text can be encoded word by word, and words that were seen before needn't be encoded again.
     """
-    if any(pair in text for pair in _NEXT_TO_SPACE):
+    if len(text.split()) <= text.count(" ") + text.count("\n") or any(c in text for c in _OTHER_SPACES):
         words = _BETWEEN_WORDS.split(text)
         return first[words[0]] + b"".join([inner[w] for w in words[1:]])
     out = []
@@ -99,27 +125,33 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.R
             yield batch.slice(at, rows)
 
 
-def _count(definition: str, end_id: int):
+def _tokenize(definition: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
         for batch in _slices(batches):
-            found = np.bincount(_encoded(batch.column(0), definition, end_id)[0])
-            if len(found) > len(total):
-                found[: len(total)] += total
-                total = found
-            else:
-                total[: len(found)] += found
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], names=["token", "n"])
+            symbols, starts = _encoded(batch.column(2), definition, end_id)
+            ids = pa.array([symbols[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], ids], names=["doc_id", "id", "ids"])
 
     return run
 
 
-def _code(definition: str, end_id: int, lengths: np.ndarray, bounds: list[int]):
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(0, np.int64)
+    for batch in _slices(batches):
+        found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"))
+        size = max(len(found), len(total))
+        total = np.pad(total, (0, size - len(total))) + np.pad(found, (0, size - len(found)))
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], names=["token", "n"])
+
+
+def _code(lengths: np.ndarray, bounds: list[int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = huffman.canonical_codes(lengths)
         for batch in _slices(batches):
-            symbols, starts = _encoded(batch.column(2), definition, end_id)
+            ids = batch.column(2).to_pylist()
+            symbols = np.frombuffer(b"".join(ids), "<u4")
+            starts = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int64)
             data, at, offset = huffman.encode(symbols, starts, lengths, codes)
             coded = [data[a:b] for a, b in zip(at[:-1], at[1:])]
             checks = [(offset[a : b : huffman.CHECKPOINT] - 8 * c).tolist() for a, b, c in zip(starts[:-1], starts[1:], at[:-1])]
@@ -166,7 +198,8 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int, do
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), known_id(doc_id, text).alias("id"),
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
-    counts = rows.select("text").mapInArrow(_count(tokenizer, end_id), "token long, n long").groupBy("token").agg(
+    rows = written(rows.mapInArrow(_tokenize(tokenizer, end_id), "doc_id long, id long, ids binary"), "ids")
+    counts = rows.select("ids").mapInArrow(_count, "token long, n long").groupBy("token").agg(
         F.sum("n").alias("n")).collect()  # a row for each id of the vocabulary at most
     total = np.zeros(max((r.token for r in counts), default=end_id) + 1, np.int64)
     for r in counts:
@@ -177,7 +210,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int, do
     bounds = sorted(set(rows.agg(F.percentile_approx("id", shares, 100 * files)).first()[0] or [])) if shares else []
     spark = docs.sparkSession
     spark.createDataFrame(pa.table({"token": np.arange(len(lengths)), "bits": lengths.astype(np.int64)})).coalesce(1).write.parquet(f"{path}/code")
-    coded = rows.mapInArrow(_code(tokenizer, end_id, lengths, bounds), _CODED)
+    coded = rows.mapInArrow(_code(lengths, bounds), _CODED)
     ordered = coded.repartitionById(len(bounds) + 1, F.col("part")).sortWithinPartitions("part", "id", "coded")
     ordered.mapInArrow(_assemble, _BLOCK).write.option("compression", "none").parquet(f"{path}/blocks")
 
