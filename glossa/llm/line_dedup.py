@@ -43,6 +43,9 @@ def patience_diff(a: list, b: list) -> list[tuple[int, int]]:
         times_a, times_b = Counter(a[a0:a1]), Counter(b[b0:b1])
         where = {a[i]: i for i in range(a0, a1) if times_a[a[i]] == 1}
         unique = [(where[b[j]], j) for j in range(b0, b1) if times_b[b[j]] == 1 and b[j] in where]
+        if not unique:  # only lines that repeat: the first of each stands for it
+            where, first = ({x[k]: k for k in range(end - 1, start - 1, -1)} for x, start, end in ((a, a0, a1), (b, b0, b1)))
+            unique = sorted(((where[x], j) for x, j in first.items() if x in where), key=lambda p: p[1])
         tops, piles, back = [], [], {}
         for i, j in unique:
             k = bisect_left(tops, i)
