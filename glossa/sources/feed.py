@@ -57,10 +57,9 @@ def _label_value(v: Column) -> tuple[Column, Column, Column]:
     kind = F.expr("schema_of_variant(variant_get(_v, '$.label'))")
     text = F.expr("try_variant_get(_v, '$.label', 'string')")
     missing = raw.isNull() | F.expr("is_variant_null(variant_get(_v, '$.label'))")
-    stripped = F.regexp_replace(text, f"^[{WHITESPACE}]+|[{WHITESPACE}]+$", "")
     as_int = (
         F.when(kind.isin(*_INTEGER_TYPES), F.expr("try_variant_get(_v, '$.label', 'bigint')"))
-        .when((kind == "STRING") & stripped.rlike(r"^[+-]?[0-9]{1,18}$"), stripped.cast("bigint"))
+        .when((kind == "STRING") & text.rlike(r"\A[1-4]\z"), text.cast("bigint"))
     )
     ok = F.coalesce(as_int.between(1, 4), F.lit(False))
     return missing, ok, as_int.cast("int")
@@ -68,7 +67,13 @@ def _label_value(v: Column) -> tuple[Column, Column, Column]:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Adds split, reason, label, y, title, description and had_text_key to each line."""
-    v = F.expr("try_parse_json(payload)")
+    # The parser ignores what follows the first value, so the payload must also parse inside an
+    # array, as its only element, and inside an object.
+    alone = F.expr("""
+        variant_get(try_parse_json(concat('[', payload, ']')), '$[1]') is null
+        and try_parse_json(concat('[', payload, ']')) is not null
+        and try_parse_json(concat('{"v":', payload, '}')) is not null""")
+    v = F.when(alone, F.expr("try_parse_json(payload)"))
     keys = F.expr("json_object_keys(payload)")
     parsed = lines.withColumn("_v", v).withColumn("_keys", keys)
     missing, ok, label = _label_value(F.col("_v"))

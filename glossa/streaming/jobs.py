@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from glossa.functions.scoring import predicted_class
 from glossa.functions.text import clean_text, tokenize
 from glossa.operators.history import DEFAULT_PATIENCE
+from glossa.session import read_if_written
 from glossa.sources import feed as feed_src
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,9 +53,8 @@ def _start(stream: DataFrame, writer, checkpoint: str, output_mode: str = "updat
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """The current table of an update log: per key, the row of the latest batch."""
-    try:
-        rows = spark.read.parquet(path)
-    except Exception:
+    rows = read_if_written(spark, path)
+    if rows is None:
         return spark.createDataFrame([], schema)
     w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
@@ -62,9 +62,8 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: str)
 
 
 def appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        rows = spark.read.parquet(path)
-    except Exception:
+    rows = read_if_written(spark, path)
+    if rows is None:
         return spark.createDataFrame([], schema)
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     return rows.select(*cols)

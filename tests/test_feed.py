@@ -15,6 +15,15 @@ LINES = [
     ('{"label": "four", "text": "x"}', "bad_label", None, "x", True),
     ('[{"label": 1}]', "not_object", None, None, False),
     ('{"label": 1, "text": "cut', "unparsable", None, None, False),
+    ('{"label": 1} junk', "unparsable", None, None, False),
+    ('{"label": 1}{"label": 2}', "unparsable", None, None, False),
+    ('{"label": 1}, {"label": 2}', "unparsable", None, None, False),
+    ('{"label": 1}]', "unparsable", None, None, False),
+    ('{"label": 1}}', "unparsable", None, None, False),
+    ('{"label": 1}], [2', "unparsable", None, None, False),
+    ('{"label": " 3 ", "text": "x"}', "bad_label", None, "x", True),
+    ('{"label": "+3", "text": "x"}', "bad_label", None, "x", True),
+    ('{"label": "03", "text": "x"}', "bad_label", None, "x", True),
     ('', "blank", None, None, False),
     ('  \t', "blank", None, None, False),
     ('{"text": "caf\\u00e9", "label": 4, "extra": [1, 2]}', "ok", 4, "café", True),
