@@ -114,39 +114,54 @@ TRAIN_OUTPUT_SCHEMA = (
 )
 
 
-def train_and_measure(spark: SparkSession, tables_dir: str, kind: str, run_dir: str | None = None,
+def _run_folder(features: DataFrame, cfg) -> str:
+    """The folder of the run with these rows and settings: the same after a stop, another if either changes."""
+    from dataclasses import asdict
+    from hashlib import sha256
+
+    from pyspark.sql import functions as F
+
+    from glossa.session import checkpoint_root
+
+    rows = features.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("article_id", "split", "y", "ids"))).first()
+    name = sha256(repr((tuple(rows), sorted(asdict(cfg).items()))).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(features.sparkSession)}/glossa/epochs-{cfg.kind}-{name}"
+
+
+def train_and_measure(spark: SparkSession, tables_dir: str, kind: str, out_dir: str | None = None,
                       features=None, **settings):
     """Train one network on the featurized corpus and measure it on test.
 
-    Returns (summary row DataFrame, test predictions (article_id, y, prediction), result).
-    Writes the weights table, the per-epoch history and per-epoch checkpoints under run_dir.
+    Returns (summary row DataFrame, test predictions (run_id, article_id, y, prediction, logits),
+    result). Writes the weights, the history of losses and the predictions below `out_dir`, a new
+    folder. Finished epochs have a folder of their own, from which a stopped run goes on when
+    it is started again with the same rows and settings.
     """
     from pyspark.sql import functions as F
 
     from glossa.operators import evaluation as ev_ops
     from glossa.operators import training
     from glossa.plans.features import featurize_frames
-    from glossa.session import scratch_path
+    from glossa.session import scratch_path, write_and_reload
 
-    if features is None:
-        vocab, features = featurize_frames(spark, tables_dir)
-    else:
-        vocab, features = features
+    vocab, features = features or featurize_frames(spark, tables_dir)
     vocab_size = vocab.agg(F.max("token_id")).first()[0] + 1
     cfg = training.TrainConfig(kind=kind, vocab_size=vocab_size, **settings)
-    run_dir = run_dir or scratch_path(spark, f"train_{kind}")
-    res = training.train(features, cfg, f"{run_dir}/epochs")
+    out_dir = out_dir or scratch_path(spark, f"train_{kind}")
+    res = training.train(features, cfg, _run_folder(features, cfg))
     spark.createDataFrame(neural.params_to_rows(res.params, kind),
                           "model_name string, tensor string, shape array<int>, values array<float>") \
-        .write.mode("overwrite").parquet(f"{run_dir}/weights")
+        .write.parquet(f"{out_dir}/weights")
     spark.createDataFrame([(kind, h["epoch"], h["train_loss"], h["dev_loss"]) for h in res.history],
                           "model string, epoch int, train_loss double, dev_loss double") \
-        .write.mode("overwrite").parquet(f"{run_dir}/history")
+        .write.parquet(f"{out_dir}/history")
     test = features.where(F.col("split") == "test")
     scored = neural.score(test, res.params, mask_padding=cfg.mask_padding).join(
         test.select("article_id", "y"), "article_id"
     )
-    preds = scored.select(F.lit(0).cast("long").alias("run_id"), "article_id", "y", "prediction", "logits").persist()
+    preds = write_and_reload(
+        scored.select(F.lit(0).cast("long").alias("run_id"), "article_id", "y", "prediction", "logits"),
+        f"{out_dir}/predictions")
     acc = ev_ops.accuracy(preds).first()
     f1 = ev_ops.macro_f1(ev_ops.confusion_counts(preds)).first()
     row = (kind, res.epochs_run, res.best_epoch, res.stopped_epoch, res.best_dev_loss,
@@ -184,11 +199,11 @@ def run_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     preds, summaries = [], []
     for order, kind in enumerate(["cnn", "lstm"]):
         extra = {"forget_bias": LSTM_FORGET_BIAS} if kind == "lstm" else {}
-        row, p, res = train_and_measure(spark, tables_dir, kind, run_dir=f"{root}/{kind}", features=frames, **extra)
+        row, p, res = train_and_measure(spark, tables_dir, kind, out_dir=f"{root}/{kind}", features=frames, **extra)
         preds.append(p.withColumn("run_id", F.lit(order).cast("long")).drop("logits"))
         summaries.append((order, kind, res.best_epoch, res.stopped_epoch,
                           [h["train_loss"] for h in res.history], [h["dev_loss"] for h in res.history]))
-    ev = preds[0].unionByName(preds[1]).persist()
+    ev = preds[0].unionByName(preds[1])
     meta = spark.createDataFrame(summaries, "run_id long, model string, best_epoch int, stopped_epoch int, "
                                             "train_loss array<double>, val_loss array<double>")
     metrics = ev_ops.evaluate(ev).join(
