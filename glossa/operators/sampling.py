@@ -49,17 +49,18 @@ def _cutoffs(rows: DataFrame, group: str, quota: DataFrame, order_key: str, key:
 def stratified_split(corpus: DataFrame, fraction: str | Decimal = "0.1", seed: int = SPLIT_SEED,
                      label: str = "label", key: str = "article_id", split_col: str = "split",
                      from_split: str = "train", to_split: str = "dev",
-                     prefix_len: int = 4) -> DataFrame:
+                     prefix_len: int = 4, keys: DataFrame | None = None) -> DataFrame:
     """Move an exact, class-stratified share of the `from_split` rows to `to_split`.
 
     With n rows (n_c of class c): D = ceil(fraction * n); q_c = floor(D n_c / n); the
     D - sum(q_c) spare places go to the classes with the largest remainders, ties to the
     lower label. Within a class rows are ordered by md5('<seed>:<key>'), then key, and the
-    first q_c move. Other rows keep their split. All arithmetic is exact.
+    first q_c move. Other rows keep their split. All arithmetic is exact. `keys` has the same
+    rows with only the key, label and split; given it, `corpus` is read just once.
     """
     frac = Decimal(str(fraction))
     h = md5_key(seed, key)
-    pool = corpus.where(F.col(split_col) == from_split).select(label, key, h.alias("_h"))
+    pool = (corpus if keys is None else keys).where(F.col(split_col) == from_split).select(label, key, h.alias("_h"))
     per_class = pool.groupBy(label).agg(F.count(F.lit(1)).alias("n_c"))
     totals = Window.partitionBy()
     dev_size = F.ceil(F.col("n") * F.lit(frac)).cast("long")

@@ -88,19 +88,20 @@ def _vocab_side(vocab: DataFrame, known_small: bool) -> DataFrame:
 
 def encode_tokens(docs: DataFrame, vocab: DataFrame, key: str = "article_id", tokens: str = "tokens",
                   max_length: int | None = None, vocab_is_small: bool = True,
-                  unk_id: int = UNK_ID) -> DataFrame:
-    """(key, ids): each token's id in `vocab`, else `unk_id`, in token order.
+                  unk_id: int = UNK_ID, keep: list[str] | None = None) -> DataFrame:
+    """(key, keep..., ids): each token's id in `vocab`, else `unk_id`, in token order.
 
     With max_length the tokens are cut before the lookup. The lookup is an explode, a
     broadcast hash join and a regroup by key, which needs no shuffle when `docs` is
     already partitioned by key. A document without tokens gives [].
     """
     toks = F.col(tokens) if max_length is None else F.slice(tokens, 1, max_length)
-    exploded = docs.select(key, F.posexplode_outer(toks).alias("_p", "token"))
+    keep = keep or []
+    exploded = docs.select(key, *keep, F.posexplode_outer(toks).alias("_p", "token"))
     looked = exploded.join(_vocab_side(vocab, vocab_is_small), "token", "left")
     item = F.when(F.col("_p").isNotNull(), F.struct("_p", F.coalesce("_id", F.lit(unk_id)).alias("_id")))
-    grouped = looked.groupBy(key).agg(F.array_sort(F.collect_list(item)).alias("_pairs"))
-    return grouped.select(key, F.transform("_pairs", lambda x: x["_id"]).cast("array<int>").alias("ids"))
+    grouped = looked.groupBy(key, *keep).agg(F.array_sort(F.collect_list(item)).alias("_pairs"))
+    return grouped.select(key, *keep, F.transform("_pairs", lambda x: x["_id"]).cast("array<int>").alias("ids"))
 
 
 def pad_ids(ids, length: int, pad_id: int = PAD_ID):
@@ -111,10 +112,10 @@ def pad_ids(ids, length: int, pad_id: int = PAD_ID):
 
 
 def encode_and_pad(docs: DataFrame, vocab: DataFrame, length: int = 128, key: str = "article_id",
-                   tokens: str = "tokens", vocab_is_small: bool = True) -> DataFrame:
-    """(key, ids): fixed-length id sequences, truncated early to avoid needless lookups."""
-    enc = encode_tokens(docs, vocab, key, tokens, max_length=length, vocab_is_small=vocab_is_small)
-    return enc.select(key, pad_ids("ids", length).alias("ids"))
+                   tokens: str = "tokens", vocab_is_small: bool = True, keep: list[str] | None = None) -> DataFrame:
+    """(key, keep..., ids): fixed-length id sequences, truncated early to avoid needless lookups."""
+    enc = encode_tokens(docs, vocab, key, tokens, max_length=length, vocab_is_small=vocab_is_small, keep=keep)
+    return enc.select(key, *(keep or []), pad_ids("ids", length).alias("ids"))
 
 
 def vocab_fits_broadcast(vocab: DataFrame) -> bool:

@@ -13,6 +13,7 @@ from glossa.sources.corpus import labelled_articles, read_articles
 DEV_FRACTION = "0.1"
 MAX_TOKENS = 10000
 SEQ_LEN = 128
+SPLIT_COLUMNS = ["article_id", "label", "y", "split"]
 
 
 def with_tokens(df: DataFrame, text: str = "description") -> DataFrame:
@@ -23,16 +24,20 @@ def with_tokens(df: DataFrame, text: str = "description") -> DataFrame:
 def split_corpus(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Distinct labelled articles with split train/dev/test (shipped test stays test).
 
-    The split reads the corpus three times (class counts, the boundary bucket, the final
-    assignment), so the de-duplicated corpus is written once and re-read, then
-    hash-partitioned by article_id for the per-article steps that follow.
+    Besides article_id, label, y and split the rows have the named columns. The cut-offs come from
+    a written table of keys, labels and splits, so that texts are read once.
     """
     corpus = labelled_articles(read_articles(spark, tables_dir))
-    if columns is not None:
-        keep = list(dict.fromkeys(["article_id", "label", "y", "split"] + columns))
-        corpus = corpus.select(*keep)
-    corpus = write_and_reload(corpus, scratch_path(spark, "labelled")).repartition("article_id")
-    return stratified_split(corpus, fraction=DEV_FRACTION)
+    keys = write_and_reload(corpus.select(*SPLIT_COLUMNS), scratch_path(spark, "split_keys"))
+    if columns:
+        return stratified_split(corpus.select(*SPLIT_COLUMNS, *columns), fraction=DEV_FRACTION, keys=keys)
+    return stratified_split(keys, fraction=DEV_FRACTION)
+
+
+def split_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(article_id, split, y, tokens) of all labelled articles, written once for the steps that share it."""
+    split = with_tokens(split_corpus(spark, tables_dir, columns=["description"]))
+    return write_and_reload(split.select("article_id", "split", "y", "tokens"), scratch_path(spark, "tokens"))
 
 
 def train_rows(split_df: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from glossa.functions.text import clean_text, tokenize
 from glossa.operators import errors as err_ops
 from glossa.operators import evaluation as ev_ops
-from glossa.session import read_table
+from glossa.session import join_checked, read_table, scratch_path, write_and_reload
 from glossa.sources.corpus import distinct_articles, read_articles, read_class_names
 
 
@@ -79,7 +79,6 @@ def evaluate_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One metrics record per run, also written as one JSON record per run."""
-    from glossa.session import scratch_path, write_and_reload
     from glossa.sources import sinks
 
     metrics = write_and_reload(evaluate_frame(spark, tables_dir), scratch_path(spark, "evaluate"))
@@ -111,8 +110,9 @@ def accuracy_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accuracy_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ev = evaluated(spark, tables_dir, extra=["description"])
-    ev = ev.withColumn("bucket", ev_ops.length_bucket(F.size(tokenize(clean_text("description")))))
+    bucket = ev_ops.length_bucket(F.size(tokenize(clean_text("description"))))
+    articles = read_articles(spark, tables_dir).select("article_id", "label", bucket.alias("bucket"))
+    ev = ev_ops.evaluated_rows(_scores(spark, tables_dir), articles, ["bucket"])
     return ev_ops.accuracy_by(ev, ["bucket"]).select("run_id", "bucket", "n", "n_correct", "accuracy")
 
 
@@ -172,18 +172,22 @@ def confident_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return err_ops.confident_errors(errs, 20)
 
 
+def _articles_of(spark: SparkSession, tables_dir: str, sample: DataFrame) -> DataFrame:
+    """The distinct articles that a written sample names; no other text is shuffled."""
+    articles = read_articles(spark, tables_dir).select("article_id", "description")
+    return distinct_articles(join_checked(articles, sample.select("article_id").distinct(), "article_id", "left_semi"))
+
+
 def error_examples_per_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
     errs = err_ops.filter_errors(evaluated(spark, tables_dir))
-    picked = err_ops.examples_per_cell(errs, 3)
-    texts = distinct_articles(read_articles(spark, tables_dir)).select("article_id", "description")
-    return picked.join(texts, "article_id").select("run_id", "y", "prediction", "article_id", "description")
+    picked = write_and_reload(err_ops.examples_per_cell(errs, 3), scratch_path(spark, "examples"))
+    return picked.join(_articles_of(spark, tables_dir, picked), "article_id").select("run_id", "y", "prediction", "article_id", "description")
 
 
 def error_report(spark: SparkSession, tables_dir: str, n_samples: int | None = 10) -> DataFrame:
     errs = err_ops.filter_errors(evaluated(spark, tables_dir))
-    sampled = err_ops.sample_errors(errs, n_samples)
-    corpus = distinct_articles(read_articles(spark, tables_dir))
-    return err_ops.error_report(sampled, corpus, read_class_names(spark, tables_dir))
+    sampled = write_and_reload(err_ops.sample_errors(errs, n_samples), scratch_path(spark, "sampled_errors"))
+    return err_ops.error_report(sampled, _articles_of(spark, tables_dir, sampled), read_class_names(spark, tables_dir))
 
 
 def hardest_articles(spark: SparkSession, tables_dir: str, min_runs: int = 2) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glossa.functions.text import clean_text, tokenize
-from glossa.operators import sampling, sketches, vocab as vocab_ops
-from glossa.operators.features import tfidf_weights
-from glossa.plans.common import MAX_TOKENS, SEQ_LEN, split_corpus, train_rows, with_tokens
-from glossa.session import read_table, scratch_path, write_and_reload
+from glossa.operators import drift, sampling, vocab as vocab_ops
+from glossa.operators.features import idf_table, tfidf_weights
+from glossa.plans.common import MAX_TOKENS, SEQ_LEN, split_corpus, split_tokens, train_rows, with_tokens
+from glossa.session import join_checked, read_table, scratch_path, write_and_reload
 from glossa.sources import corpus as corpus_src
 
 
@@ -120,9 +120,8 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fitted_vocab(spark: SparkSession, tables_dir: str, max_tokens: int = MAX_TOKENS) -> DataFrame:
-    """The vocabulary fitted on the train split (lazy; not written)."""
-    train = with_tokens(train_rows(split_corpus(spark, tables_dir, columns=["description"])))
-    return vocab_ops.build_vocab(train, max_tokens=max_tokens)
+    """The vocabulary fitted on the train split (not written itself)."""
+    return vocab_ops.build_vocab(train_rows(split_tokens(spark, tables_dir)), max_tokens=max_tokens)
 
 
 def build_vocab(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,23 +138,22 @@ def encode_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_and_pad(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = with_tokens(_distinct(spark, tables_dir)).withColumn("n_tokens", F.size("tokens").cast("int"))
     vocab = stored_vocab(spark, tables_dir, 1)
-    enc = vocab_ops.encode_and_pad(docs, vocab, SEQ_LEN, vocab_is_small=vocab_ops.vocab_fits_broadcast(vocab))
-    return enc.join(docs.select("article_id", "n_tokens"), "article_id")
+    enc = vocab_ops.encode_and_pad(docs, vocab, SEQ_LEN, vocab_is_small=vocab_ops.vocab_fits_broadcast(vocab),
+                                   keep=["n_tokens"])
+    return enc.select("article_id", "ids", "n_tokens")
 
 
 def featurize_frames(spark: SparkSession, tables_dir: str, max_tokens: int = MAX_TOKENS,
                      length: int = SEQ_LEN) -> tuple[DataFrame, DataFrame]:
     """(vocabulary, features) written as tables: the vocabulary is fitted on train rows
     and reused for dev and test; features are (article_id, split, y, ids)."""
-    split = with_tokens(split_corpus(spark, tables_dir, columns=["description"]))
-    split = write_and_reload(split.select("article_id", "split", "y", "tokens"), scratch_path(spark, "tokens"))
-    split = split.repartition("article_id")
+    split = split_tokens(spark, tables_dir).repartition("article_id")
     vocab = write_and_reload(
         vocab_ops.build_vocab(train_rows(split), max_tokens=max_tokens).coalesce(1), scratch_path(spark, "vocab")
     )
-    enc = vocab_ops.encode_and_pad(split, vocab, length, vocab_is_small=max_tokens <= vocab_ops.BROADCAST_VOCAB_ROWS)
-    feats = split.select("article_id", "split", "y").join(enc, "article_id")
-    return vocab, write_and_reload(feats, scratch_path(spark, "features"))
+    enc = vocab_ops.encode_and_pad(split, vocab, length, vocab_is_small=max_tokens <= vocab_ops.BROADCAST_VOCAB_ROWS,
+                                   keep=["split", "y"])
+    return vocab, write_and_reload(enc, scratch_path(spark, "features"))
 
 
 def featurize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,8 +161,7 @@ def featurize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def oov_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    split = with_tokens(split_corpus(spark, tables_dir, columns=["description"]))
-    split = write_and_reload(split.select("article_id", "split", "tokens"), scratch_path(spark, "tokens"))
+    split = split_tokens(spark, tables_dir)
     vocab = vocab_ops.build_vocab(train_rows(split), max_tokens=MAX_TOKENS)
     return vocab_ops.oov_counts(split, vocab, group="split")
 
@@ -223,13 +220,11 @@ def top_tokens_per_class(spark: SparkSession, tables_dir: str, k: int = 20) -> D
 
 def tfidf_frames(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """(idf table, weights): L2-normalised TF-IDF over the train vocabulary."""
-    split = with_tokens(split_corpus(spark, tables_dir, columns=["description"]))
-    split = write_and_reload(split.select("article_id", "split", "y", "tokens"), scratch_path(spark, "tokens"))
-    split = split.repartition("article_id")
-    vocab = vocab_ops.build_vocab(train_rows(split), max_tokens=MAX_TOKENS)
-    idf, weights = tfidf_weights(split, vocab, train_filter=F.col("split") == "train")
-    idf = write_and_reload(idf, scratch_path(spark, "idf"))
-    return idf, weights
+    split = split_tokens(spark, tables_dir).repartition("article_id")
+    vocab = write_and_reload(vocab_ops.build_vocab(train_rows(split), max_tokens=MAX_TOKENS).coalesce(1),
+                             scratch_path(spark, "vocab"))
+    idf = write_and_reload(idf_table(train_rows(split), vocab).coalesce(1), scratch_path(spark, "idf"))
+    return idf, tfidf_weights(split, idf)
 
 
 def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,19 +236,20 @@ def vocab_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = with_tokens(_distinct(spark, tables_dir))
-    return sketches.heavy_hitters(docs, "tokens", support=0.001)
+    """Tokens that make up a thousandth of all occurrences or more, with estimated counts.
+
+    The sketch tracks a million tokens, which keeps its error below 0.2% of such a count.
+    """
+    tokens = with_tokens(_distinct(spark, tables_dir)).select(F.explode("tokens").alias("token"))
+    found = tokens.agg(F.expr("approx_top_k(token, 1200, 1000000)").alias("top"), F.count("token").alias("total"))
+    return found.select("total", F.inline("top")).where(F.col("count") >= 0.00095 * F.col("total")).select(
+        F.col("item").alias("token"), F.col("count").alias("n_est"))
 
 
 def approx_distinct_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = with_tokens(_distinct(spark, tables_dir))
-    exploded = docs.select("split", F.explode("tokens").alias("token"))
-    return exploded.groupBy("split").agg(
-        F.approx_count_distinct("token", rsd=0.005).cast("long").alias("n_distinct_est")
-    ).unionByName(
-        docs.select("split").distinct().join(exploded.select("split").distinct(), "split", "left_anti")
-        .select("split", F.lit(0).cast("long").alias("n_distinct_est"))
-    )
+    exploded = docs.select("split", F.explode_outer("tokens").alias("token"))
+    return exploded.groupBy("split").agg(F.approx_count_distinct("token", rsd=0.005).cast("long").alias("n_distinct_est"))
 
 
 def approx_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,3 +273,34 @@ def source_label_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     total = sum(F.col(f"n_label_{c}") for c in (1, 2, 3, 4))
     top = F.greatest(*[F.col(f"n_label_{c}") for c in (1, 2, 3, 4)])
     return per_class.withColumn("n", total).withColumn("top_share", (top / F.col("n")).cast("double"))
+
+
+def duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles whose cleaned texts are equal, with their labels and splits, to audit leakage and
+    label noise together. Texts are compared by digest, so that none is shuffled to find them."""
+    cleaned = clean_text("description")
+    rows = _distinct(spark, tables_dir).where(cleaned != "").select(
+        "article_id", "split", "label", F.sha2(cleaned.cast("binary"), 256).alias("digest"))
+    rows = write_and_reload(rows, scratch_path(spark, "digests"))
+    has = lambda split: F.coalesce(F.bool_or(F.col("split") == split), F.lit(False))
+    known = F.when(corpus_src.valid_label(), F.col("label"))
+    clusters = rows.groupBy("digest").agg(
+        F.min("article_id").alias("cluster_id"), F.count(F.lit(1)).alias("n_articles"),
+        (has("train") & has("test")).alias("crosses_splits"),
+        F.coalesce(F.min(known) < F.max(known), F.lit(False)).alias("conflicting"),
+    ).where("n_articles > 1")
+    return join_checked(rows, clusters, "digest").select(
+        "cluster_id", "article_id", "split", "label", "n_articles", "crosses_splits", "conflicting")
+
+
+def source_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and month, how far the tokens lie from those of the train split (0 alike, 1 disjoint),
+    to find feeds whose text changes."""
+    train = train_rows(split_corpus(spark, tables_dir)).select("article_id", F.lit(True).alias("in_train"))
+    month = F.trunc(F.to_date("published_at"), "month")
+    docs = with_tokens(_distinct(spark, tables_dir)).join(train, "article_id", "left").select(
+        "article_id", "source", month.alias("month"), "in_train", "tokens")
+    docs = write_and_reload(docs, scratch_path(spark, "tokens"))
+    vocab = write_and_reload(vocab_ops.build_vocab(docs.where("in_train"), max_tokens=MAX_TOKENS).coalesce(1),
+                             scratch_path(spark, "vocab"))
+    return drift.token_drift(docs.where("month is not null"), docs.where("in_train"), vocab, ["source", "month"])

@@ -34,10 +34,7 @@ def feed_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the articles into an empty corpus table keyed by article_id, then merge the
-    same rows again; the second merge adds and changes nothing."""
-    articles = corpus_src.read_articles(spark, tables_dir)
-    root = scratch_path(spark, "corpus_table")
-    first = write_and_reload(corpus_src.merge_latest(None, articles), f"{root}/v1")
-    second = write_and_reload(corpus_src.merge_latest(first, articles), f"{root}/v2")
-    return second.select(*[f.name for f in corpus_src.ARTICLES_SCHEMA.fields])
+    """The articles merged into an empty corpus table keyed by article_id. Merging the same rows
+    again, or in another order, changes nothing."""
+    merged = corpus_src.merge_latest(None, corpus_src.read_articles(spark, tables_dir))
+    return write_and_reload(merged, scratch_path(spark, "corpus_table")).select(*[f.name for f in corpus_src.ARTICLES_SCHEMA.fields])

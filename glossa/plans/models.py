@@ -30,11 +30,9 @@ def score_lstm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _tfidf_inputs(spark: SparkSession, tables_dir: str):
-    from glossa.plans.common import MAX_TOKENS, split_corpus, train_rows
-    from glossa.session import scratch_path, write_and_reload
+    from glossa.plans.common import MAX_TOKENS, split_tokens, train_rows
 
-    split = with_tokens(split_corpus(spark, tables_dir, columns=["description"]))
-    split = write_and_reload(split.select("article_id", "split", "y", "tokens"), scratch_path(spark, "tokens"))
+    split = split_tokens(spark, tables_dir)
     vocab = vocab_ops.build_vocab(train_rows(split), max_tokens=MAX_TOKENS)
     return split, linear.vocabulary_list(vocab)
 

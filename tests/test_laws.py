@@ -5,8 +5,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from glossa.plans import features, history
-from glossa.sources.corpus import distinct_articles, read_articles
+from glossa.plans import features, feed, history
+from glossa.sources.corpus import distinct_articles, merge_latest, read_articles
 
 
 def test_read_corpus_partitions_distinct_ids(spark, sf001):
@@ -75,3 +75,25 @@ def test_epoch_batches_on_tables(spark, sf001, n_expected):
     assert len(per) == n_expected
     for r in per:
         assert r.n == r.d and r.m == math.ceil(r.n / 256) - 1
+
+
+def test_frequent_tokens_are_found_with_close_counts(spark, sf001):
+    exact = {r.token: r.n for r in features.token_counts(spark, sf001).collect()}
+    total = sum(exact.values())
+    found = {r.token: r.n_est for r in features.approx_token_counts(spark, sf001).collect()}
+    assert {t for t, n in exact.items() if n >= 0.001 * total} <= set(found)
+    assert all(exact[t] >= 0.0009 * total and abs(n - exact[t]) <= 0.01 * exact[t] for t, n in found.items())
+
+
+def test_merging_again_changes_nothing(spark, sf001):
+    table = feed.upsert_corpus(spark, sf001)
+    again = merge_latest(table, read_articles(spark, sf001)).select(*table.columns)
+    assert table.count() == distinct_articles(read_articles(spark, sf001)).count()
+    assert again.exceptAll(table).isEmpty() and table.exceptAll(again).isEmpty()
+
+
+def test_clusters_agree_with_leakage_and_conflicts(spark, sf001):
+    rows = features.duplicate_clusters(spark, sf001).collect()
+    leaked = {r.article_id for r in features.split_leakage(spark, sf001).collect()}
+    assert {r.article_id for r in rows if r.crosses_splits and r.split == "test"} == leaked
+    assert len({r.cluster_id for r in rows if r.conflicting}) == features.conflicting_labels(spark, sf001).count()
