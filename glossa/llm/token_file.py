@@ -71,7 +71,7 @@ class _Words(dict):
             unit = (self.before + word).encode().decode("latin-1").translate(_LETTERS)
             ids = self._bytes([t.id for t in self.model.tokenize(unit)])
         elif word[-1:] in self.marks and word[:-1].isalpha() and max(word) < "\u0250":
-            return self[word[:-1]] + self.marks[word[-1]]
+            ids = self[word[:-1]] + self.marks[word[-1]]
         else:
             ids = self._bytes(self.encode(self.before + word))
         if len(self) < KNOWN_WORDS:
