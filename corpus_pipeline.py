@@ -10,6 +10,7 @@ from glossa.llm.near_dedup import drop_near_duplicates
 from glossa.llm.packing import packed
 from glossa.llm.quality import drop_poor_documents
 from glossa.llm.rows import written
+from glossa.llm.token_file import read_tokenizer, token_count
 from glossa.session import read_table
 
 
@@ -34,8 +35,8 @@ def clean_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def batches(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' places in the training batches."""
-    return packed(docs)
+    """The documents' places in the training batches, by the tokens of their texts."""
+    return packed(docs, token_count(read_tokenizer()))
 
 
 STAGES = [

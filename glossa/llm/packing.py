@@ -13,6 +13,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from glossa.llm.rows import known_id, written
+from glossa.llm.token_file import read_tokenizer, token_count
 from glossa.session import read_table
 
 MAX_LENGTH = 4096
@@ -59,7 +60,8 @@ def packed(
 ) -> DataFrame:
     """One row for each sequence: doc_id, piece, start, n_tokens, bucket, padded_length, batch, slot.
 
-    `length` counts a document's tokens (its words and an end mark if not given). Documents
+    `length` counts a document's tokens, as `token_count` does for a tokenizer; without it, words
+    and an end mark are counted, and all limits are in words. Documents
     longer than `max_length` are cut into pieces, so that all their tokens are used; an empty or
     null text is a sequence of its end mark alone. (bucket, batch) names a batch and slot the row
     in it; all batches of a bucket are full but for the last. Rows that repeat are packed as often as they occur.
@@ -88,6 +90,6 @@ def packed(
         F.floor(rank / rows).alias("batch"), (rank % rows).alias("slot"))
 
 
-def packing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's place in the training batches."""
-    return packed(read_table(spark, tables_dir, "documents"))
+def packing_report(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's place in the training batches, by the tokens of its text."""
+    return packed(read_table(spark, tables_dir, "documents"), token_count(read_tokenizer(tokenizer_dir)))

@@ -2,11 +2,13 @@
 
 import os
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from glossa.llm import huffman, packing, token_file, warc
 from glossa.session import read_table
 
@@ -81,3 +83,14 @@ def test_batches_hold_every_token_once(spark, sf0001, odd_docs, no_docs):
         assert {r.batch for r in own} == set(range(-(-len(own) // full))) and all(r.n_tokens <= r.padded_length for r in own)
     assert packing.packed(odd_docs).select("doc_id").distinct().count() == odd_docs.select("doc_id").distinct().count()
     assert packing.packed(no_docs).count() == 0
+
+
+def test_batches_are_measured_in_tokens(spark, sf0001):
+    docs = read_table(spark, sf0001, "documents")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    want = {r.doc_id: len(tokenizer.encode(r.text or "", add_special_tokens=False).ids) + 1 for r in docs.collect()}
+    for rows in (packing.packing_report(spark, sf0001).collect(), corpus_pipeline.batches(spark, docs, sf0001).collect()):
+        got = Counter()
+        for r in rows:
+            got[r.doc_id] += r.n_tokens
+        assert got == want and max(r.n_tokens for r in rows) <= packing.MAX_LENGTH
