@@ -1,8 +1,8 @@
 """Secrets in texts: patterns propose them, and decoded structure confirms keys and signed tokens.
 
-Long base64 or hex runs are decoded. A run is reported as a private key only if its bytes parse as
-a key encoding, with nested lengths that add up, and as a signed token only if its header is JSON
-that names an algorithm.
+Base64 and hex that could begin a private key is decoded as far as the length in its first bytes
+says. It is reported as a key only if these bytes parse as a key encoding, with nested lengths that
+add up. A signed token is reported only if its header is JSON that names an algorithm.
 """
 
 from __future__ import annotations
@@ -23,8 +23,12 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{12,})\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
-#: Encoded bytes, over several lines as in key files.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+#: The first characters of a DER sequence or an OpenSSH key in base64 or hex.
+KEY_START = re.compile(r"(?:M[A-P]|b3|30|6[Ff])[A-Za-z0-9+/_-]{38}")
+KEY_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+#: Between two lines of a key. Line breaks may be escaped, as in settings and JSON, and lines indented.
+KEY_BREAK = re.compile(r"(?:(?:\r?\n|(?:\\r)?\\n)[\x20\t]*)?")
+OPENSSH = b"openssh-key-v1\0"
 #: Kinds in the order that sorts spans with the same start.
 KINDS = ("assign", "access", "hex", "private_key", "signed_token")
 BASE = 3
@@ -34,15 +38,13 @@ LEAST_WORD = 20
 _FOUND = "doc_id long, spans array<struct<kind:string,start:long,end:long>>"
 
 
-def _decoded(run: str) -> bytes | None:
-    """The bytes of a hex or base64 run; None if it is neither."""
-    run = re.sub(r"\s", "", run).rstrip("=")
-    try:
-        if re.fullmatch("(?:[0-9a-fA-F]{2})+", run):
-            return bytes.fromhex(run)
-        return urlsafe_b64decode(run.replace("+", "-").replace("/", "_") + "=" * (-len(run) % 4))
-    except ValueError:
-        return None
+def _decoded(run: str, in_hex: bool) -> bytes:
+    """The bytes of a hex or base64 run, as far as it is one."""
+    if in_hex:
+        run = re.match("(?:[0-9a-fA-F]{2})*", run)[0]
+        return bytes.fromhex(run)
+    run = run[: len(run) - (len(run) % 4 == 1)]
+    return urlsafe_b64decode(run.replace("+", "-").replace("/", "_") + "=" * (-len(run) % 4))
 
 
 def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
@@ -66,9 +68,8 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
 
 def is_private_key(data: bytes) -> bool:
     """Whether the bytes are a private key in PKCS#1, PKCS#8, SEC 1 or OpenSSH encoding."""
-    magic = b"openssh-key-v1\0"
-    if data.startswith(magic):
-        at = len(magic)
+    if data.startswith(OPENSSH):
+        at = len(OPENSSH)
         for _ in range(3):  # cipher, key derivation and its options
             at += 4 + int.from_bytes(data[at : at + 4], "big")
         return at + 4 < len(data) and 1 <= int.from_bytes(data[at : at + 4], "big") <= 16
@@ -87,6 +88,66 @@ def is_private_key(data: bytes) -> bool:
     return inner[0][1] == b"\x01" and tags[1:3] == [0x04, 0xA0]
 
 
+def _der_size(data: bytes) -> int:
+    """The length of the DER sequence that `data` begins; 0 if it begins none with a version number first."""
+    n = max(data[1] - 128, 0) if len(data) > 1 else 0
+    if data[:1] != b"0" or n > 4 or data[2 + n : 4 + n] != b"\x02\x01":
+        return 0
+    return 2 + n + (int.from_bytes(data[2 : 2 + n], "big") if n else data[1])
+
+
+def _openssh_size(data: bytes) -> int:
+    """The length of the OpenSSH key that `data` begins, or all of `data` if the key is cut off."""
+    at, fields = len(OPENSSH), 3
+    while fields and at < len(data):
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+        fields -= 1
+    keys = int.from_bytes(data[at : at + 4], "big")
+    at += 4
+    while keys >= 0 and at < len(data):  # the public keys, then all private ones together
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+        keys -= 1
+    return min(at, len(data))
+
+
+def _encoded(text: str, start: int, size: int) -> tuple[str, int]:
+    """Up to `size` encoded characters from `start`, without line breaks, and where they end."""
+    parts, end = [], start
+    while size and (line := KEY_LINE.match(text, at := KEY_BREAK.match(text, end).end(), at + size)):
+        parts.append(line[0])
+        end = line.end()
+        size -= len(line[0])
+    return "".join(parts), end
+
+
+def _key_end(text: str, start: int) -> int | None:
+    """Where the private key that starts there ends; None if there is none."""
+    in_hex = text[start] in "36"
+    characters = lambda size: 2 * size if in_hex else -(-4 * size // 3)
+    head = _decoded(text[start : start + 40], in_hex)
+    if head.startswith(OPENSSH):
+        size = _openssh_size(_decoded(_encoded(text, start, len(text))[0], in_hex))
+    else:
+        size = _der_size(head)
+    if not size:
+        return None
+    run, end = _encoded(text, start, characters(size))
+    if len(run) < characters(size) or not is_private_key(_decoded(run, in_hex)):
+        return None
+    padding = text[end : end + (0 if in_hex else -len(run) % 4)]
+    return end + len(padding) - len(padding.lstrip("="))
+
+
+def private_keys(text: str) -> Iterator[tuple[int, int]]:
+    """The (start, end) of each private key, whatever stands before it or follows it."""
+    at = 0
+    while start := KEY_START.search(text, at):
+        end = _key_end(text, start.start())
+        if end:
+            yield start.start(), end
+        at = end or start.start() + 1
+
+
 def is_token_header(part: str) -> bool:
     """Whether the first part of a signed token decodes to a JSON object that names its algorithm."""
     try:
@@ -105,7 +166,7 @@ def find_in_text(text: str) -> list[tuple[str, int, int]]:
     if max(map(len, text.split()), default=0) >= LEAST_WORD:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
         found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-        found += [(m.start(), 3, m.end()) for m in ENCODED.finditer(text) if (data := _decoded(m[0])) and is_private_key(data)]
+        found += [(start, 3, end) for start, end in private_keys(text)]
         found += [(m.start(), 4, m.end()) for m in TOKEN.finditer(text) if is_token_header(m[1])]
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 

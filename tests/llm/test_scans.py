@@ -82,6 +82,26 @@ def test_structure_confirms_keys_and_tokens():
     assert secrets.find_in_text("abcdefghijklmnop.abcdef.abcdef") == []
 
 
+def test_private_keys_end_where_their_bytes_end():
+    """The keys are made up: the right structure around constant bytes."""
+    p256 = _der(0x30, _der(2, b"\0") + _der(0x30, _der(6, b"*" * 7) + _der(6, b"*" * 8)) + _der(4, b"k" * 108))
+    ed25519 = _der(0x30, _der(2, b"\0") + _der(0x30, _der(6, b"+ep")) + _der(4, _der(4, b"k" * 32)))
+    rsa = _der(0x30, b"".join(_der(2, b"\1" * n) for n in [1, 129, 3, 128, 65, 65, 64, 64, 64]))
+    field = lambda content: len(content).to_bytes(4, "big") + content
+    openssh = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(b"p" * 51) + field(b"k" * 136)
+    assert len(p256) % 3 == len(ed25519) % 3 == 0  # no padding
+    for key in (p256, ed25519, rsa, openssh):
+        plain = b64encode(key).decode()
+        lines = re.sub("(.{64})(?=.)", r"\1\n", plain)
+        for before, body, after in [
+            ("-----BEGIN PRIVATE KEY-----\n", lines, "\n-----END PRIVATE KEY-----\n"), ("", lines, "\nprose follows"), ("KEY=", plain, "\nNEXT=1"),
+            ('KEY="-----BEGIN PRIVATE KEY-----\\n', lines.replace("\n", "\\n"), '\\n-----END PRIVATE KEY-----\\n"'),
+            ("key: |\n  ", lines.replace("\n", "\n  "), "\n  -----END"), ("x ", key.hex(), "\n-----END"), (plain + "\n", plain, "\n" + plain),
+        ]:
+            found = [x[1:] for x in secrets.find_in_text(before + body + after) if x[0] == "private_key"]
+            assert (len(before), len(before + body)) in found and len(found) == (3 if before == plain + "\n" else 1), (before, found)
+
+
 def test_benchmark_passages_with_replaced_words(spark, odd_docs, no_docs):
     item = words(100, 24).split()
     replaced = [w if i % 7 else f"q{i}" for i, w in enumerate(item)]
