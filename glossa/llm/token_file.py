@@ -60,6 +60,7 @@ class _Words(dict):
         super().__init__()
         self.model, self.before = tokenizer.model, before
         self.encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        self.added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.marks = {c: self._bytes(self.encode(c)) for c in ".,;:!?"}
 
     @staticmethod
@@ -86,7 +87,6 @@ def _loaded(definition: str) -> tuple[_Words, _Words]:
     """The words of a tokenizer, kept from one task of a process to the next."""
     if definition not in _LOADED:
         tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
         _LOADED.clear()
         _LOADED[definition] = _Words(tokenizer, " "), _Words(tokenizer, "")
     return _LOADED[definition]
@@ -97,7 +97,10 @@ def token_ids(text: str, inner: _Words, first: _Words) -> bytes:
 
     A byte-level tokenizer never joins characters across a single space or line feed between two
     others, so a text can be encoded word by word, and words that were seen before needn't be encoded again.
+    Texts with a token that was added to the vocabulary, such as an end mark, are encoded whole.
     """
+    if any(token in text for token in first.added):
+        return array("I", first.encode(text)).tobytes()
     if len(text.split()) <= text.count(" ") + text.count("\n") or any(c in text for c in _OTHER_SPACES):
         words = _BETWEEN_WORDS.split(text)
         return first[words[0]] + b"".join([inner[w] for w in words[1:]])

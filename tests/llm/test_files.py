@@ -12,7 +12,8 @@ import corpus_pipeline
 from glossa.llm import huffman, packing, token_file, warc
 from glossa.session import read_table
 
-ODD = ["", None, " ", "  a", "a  b ", "\n\na b\t c", "a \n b", "é　x y", "a\n", "it's a\r\nb", "\U0001f600 \U0001f600\n", "\x1c x \x85y"]
+ODD = ["", None, " ", "  a", "a  b ", "\n\na b\t c", "a \n b", "é　x y", "a\n", "it's a\r\nb", "\U0001f600 \U0001f600\n", "\x1c x \x85y",
+       "one<|endoftext|>two <|endoftext|>\n<|endoftext|>", "<|endoftext|"]
 
 
 def test_codes_are_short_and_decodable():
