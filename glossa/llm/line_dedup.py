@@ -1,11 +1,13 @@
 """Passages that repeat across documents, removed from all but the earliest.
 
-Hashes of lines find the documents that overlap. A shared line points to the earliest document
-that has it, so that a rare line proposes the likely source of a passage, and one that a third of
-all documents share still costs only one pair for each of them. Each pair is aligned by patience diff: lines that occur
+Hashes of runs of lines find the documents that overlap. From each line on, and up to each line, the
+shortest run with enough words is hashed. These runs cover every line of every passage, and each
+points to the earliest document that has it, so that one that a third of all documents share still
+costs only one pair for each of them. Each pair is aligned by patience diff: lines that occur
 once in both are matched in the longest common order, and the gaps between them are treated alike.
 Aligned blocks of enough words are deleted from the later document, whose other lines are then
-aligned again, in case they were moved. A passage's earliest copy always stays.
+aligned again. Passages that stand in another order, or overlap, are found by their runs. A passage's
+earliest copy always stays.
 """
 
 from __future__ import annotations
@@ -14,11 +16,13 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glossa.llm.rows import known_id, written
+from glossa.llm.shingles import mix
 from glossa.session import read_table
 
 #: Aligned blocks with fewer words stay: short lines repeat by chance.
@@ -67,11 +71,52 @@ def patience_diff(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(matches)
 
 
+def shortest_runs(words: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends (exclusive) of the shortest runs of at least so many words from each line on and up to each line."""
+    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    lines = np.arange(len(words))
+    end = np.searchsorted(total, total[:-1] + least_words)
+    start = np.searchsorted(total, total[1:] - least_words, "right") - 1
+    onward, upto = end <= len(words), start >= 0
+    upto[upto] = end[start[upto]] != lines[upto] + 1  # the others are there already
+    return np.concatenate([lines[onward], start[upto]]), np.concatenate([end[onward], lines[upto] + 1])
+
+
+def _runs(least_words: int):
+    """The hashes of each document's shortest runs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 512):
+                batch = whole.slice(at, 512)
+                lines, words = (batch.column(i).flatten().to_numpy(zero_copy_only=False) for i in (2, 3))
+                doc = np.repeat(np.arange(batch.num_rows), batch.column(2).value_lengths().to_numpy(zero_copy_only=False))
+                start, end = shortest_runs(words, least_words)
+                inside = doc[start] == doc[end - 1]
+                start, end = start[inside], end[inside]
+                value, lines = np.zeros(len(start), np.uint64), lines.view(np.uint64)
+                for k in range(int((end - start).max(initial=0))):
+                    live = np.flatnonzero(start + k < end)
+                    value[live] = mix(value[live] + lines[start[live] + k])
+                owner = pa.array(doc[start])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(owner), batch.column(1).take(owner), pa.array(value.view(np.int64))],
+                                                 names=["id", "text_key", "run"])
+
+    return run
+
+
+def _in_common_runs(earlier: list, later: list, words: list[int], least_words: int) -> set[int]:
+    """The lines of the later document in runs of at least so many words that both have, wherever they stand."""
+    size = dict(zip(later, words))
+    known = {tuple(earlier[a:b]) for a, b in zip(*shortest_runs([size.get(x, least_words) for x in earlier], least_words))}
+    return {k for a, b in zip(*shortest_runs(words, least_words)) if tuple(later[a:b]) in known for k in range(a, b)}
+
+
 def _removed(earlier: list, later: list, words: list[int], least_words: int) -> list[int]:
-    """The lines of the later document in aligned blocks of at least so many words."""
-    removed, later = [], list(later)
+    """The lines of the later document in common blocks of at least so many words."""
+    removed, later = _in_common_runs(earlier, later, words, least_words), list(later)
     while found := _blocks(earlier, later, words, least_words):
-        removed += found
+        removed |= set(found)
         for j in found:
             later[j] = None
     return sorted(removed)
@@ -118,9 +163,9 @@ def without_repeated_passages(
         F.transform("lines", lambda x: F.xxhash64(x["line"])).alias("lines"),
         F.transform("lines", lambda x: F.regexp_count(x["line"], F.lit(r"\S+"))).alias("words")).dropDuplicates(["id", "text_key"]), "lines")
     own = F.struct("id", "text_key").alias("doc")
-    shared = hashed.select(own, F.explode(F.array_distinct("lines")).alias("line"))
-    owners = shared.groupBy("line").agg(F.count("doc").alias("n"), F.min("doc").alias("owner")).where("n > 1")
-    links = shared.join(owners, "line").where("doc != owner").groupBy("doc", "owner").agg(F.min("n").alias("n"))
+    shared = hashed.select("id", "text_key", "lines", "words").mapInArrow(_runs(least_words), "id long, text_key long, run long").select(own, "run")
+    owners = shared.groupBy("run").agg(F.count("doc").alias("n"), F.min("doc").alias("owner")).where("n > 1")
+    links = shared.join(owners, "run").where("doc != owner").select("doc", "owner").distinct()
     pairs = links.select("doc.*", F.col("owner.id").alias("owner"), F.col("owner.text_key").alias("owner_key"))
     earlier = hashed.select(F.col("id").alias("owner"), F.col("text_key").alias("owner_key"), F.col("lines").alias("earlier"))
     both = pairs.join(hashed.select("id", "text_key", "lines", "words"), ["id", "text_key"]).join(earlier, ["owner", "owner_key"])

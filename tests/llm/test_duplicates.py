@@ -102,6 +102,24 @@ def test_repeated_passages_lose_nothing(spark, sf0001):
     assert sum(len(r.removed) for r in got.values()) > 0
 
 
+def test_every_repeated_passage_is_removed(spark, sf0001):
+    """Also those whose lines all stand alone in earlier documents, in another order, or after a longer line."""
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(7)) for x in "abcd")
+    long_, x, y, z = " ".join(f"l{i}" for i in range(12)), "x", "y", "z"
+    made = [[a], [b], [a, b, x, y, z], [x, y, z, a, b], [long_], [long_, d], [c, long_, d], [b, a]]
+    rows = [(r.doc_id, r.text) for r in read_table(spark, sf0001, "documents").collect()] + [(10**9 + i, "\n".join(m)) for i, m in enumerate(made)]
+    got = {r.doc_id: r.removed for r in line_dedup.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    seen = set()
+    for doc_id, text in sorted(rows):
+        lines = [(k, line.strip(" \t\r\v\f")) for k, line in enumerate((text or "").split("\n")) if line.strip(" \t\r\v\f")]
+        runs = [lines[i:j] for i in range(len(lines)) for j in range(i + 1, min(i + 12, len(lines)) + 1)]
+        runs = [r for r in runs if sum(len(line.split()) for _, line in r) >= 12]
+        texts = [tuple(line for _, line in r) for r in runs]
+        assert got[doc_id] == sorted({k for r, t in zip(runs, texts) if t in seen for k, _ in r}), doc_id
+        seen |= set(texts)
+    assert got[10**9 + 3] == [3, 4] and got[10**9 + 6] == [1, 2]
+
+
 def test_repeated_passages_of_odd_rows(spark, odd_docs, no_docs):
     line = " ".join("abcdefghijklmn")
     docs = spark.createDataFrame([(1, f"x\n{line}\ny"), (2, f"{line}\nz\n{line}"), (3, "x\ny"), (4, None)], "doc_id long, text string")
