@@ -39,14 +39,14 @@ _BLOCK = "part int, block int, start long, ids array<long>, doc_ids array<long>,
 _TOKENS = "doc_id long, id long, start long, ids binary"
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable letter that stands for each byte in byte-level vocabularies: itself, or the next one from U+0100."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-_LETTERS = _byte_letters()
+_LETTERS = byte_letters()
 
 
 class _Words(dict):
