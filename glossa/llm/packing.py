@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from glossa.llm.byte_tokens import read_tokenizer, token_count
 from glossa.llm.rows import known_id, written
-from glossa.llm.token_file import read_tokenizer, token_count
 from glossa.session import read_table
 
 MAX_LENGTH = 4096

@@ -24,10 +24,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
-from tokenizers import Tokenizer
 
+from glossa.llm import byte_tokens
+from glossa.llm.byte_tokens import read_tokenizer
 from glossa.llm.rows import written
-from glossa.llm.token_file import byte_letters, read_tokenizer
 from glossa.session import read_table
 
 #: Bytes of text whose distinct pairs are numbered together; a longer text is a block by itself.
@@ -39,38 +39,27 @@ _TOTALS = "row long, n_links long, n_best long, count_sum long"
 
 
 class _Tokenizers:
-    """Ids and the bytes of each id, for a byte-level tokenizer (a) and a piece model (b)."""
+    """Ids and their lengths in bytes, for a byte-level tokenizer (a) and a piece model (b)."""
 
     def __init__(self, definition: str, pieces: bytes):
-        self.a = Tokenizer.from_str(definition)
-        self.a.encode_special_tokens = True
+        self.a = byte_tokens.loaded(definition, added=False)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        byte_of = {letter: byte for byte, letter in byte_letters().items()}
-        entries = self.a.get_vocab()
-        self.a_bytes = [b""] * (max(entries.values()) + 1)
-        for entry, i in entries.items():
-            self.a_bytes[i] = bytes(byte_of[c] for c in entry) if all(c in byte_of for c in entry) else entry.encode()
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(self.b.get_piece_size())]
-        self.a_widths, self.b_widths = (np.array([len(x) for x in table]) for table in (self.a_bytes, self.b_bytes))
-
-    def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
-        """The ids of each text with a space before it; none where either side's bytes differ from the text's."""
-        known = [i for i, text in enumerate(texts) if text]
-        a: list[list[int]] = [[] for _ in texts]
-        b: list[list[int]] = [[] for _ in texts]
-        ones = self.a.encode_batch_fast([" " + texts[i] for i in known], add_special_tokens=False)
-        twos = self.b.encode([texts[i] for i in known], num_threads=1)
-        for i, one, two in zip(known, ones, twos):
-            whole, ids = (" " + texts[i]).encode(), one.ids
-            if b"".join([self.b_bytes[x] for x in two]) == whole == b"".join([self.a_bytes[x] for x in ids]):
-                a[i], b[i] = ids, two
-        return a, b
+        self.a_widths, self.b_widths = (np.array([len(x) for x in table]) for table in (self.a.bytes, self.b_bytes))
+
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a text with a space before it; none where either side's bytes differ from the text's."""
+        if text:
+            spaced = " " + text
+            a, b, whole = self.a.encode(spaced), self.b.encode(text), spaced.encode()
+            if b"".join([self.b_bytes[x] for x in b]) == whole and b"".join([self.a.bytes[x] for x in a.tolist()]) == whole:
+                return a, np.array(b, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
 
 
 @lru_cache(maxsize=1)
 def _loaded(definition: str, pieces: bytes) -> _Tokenizers:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core already
     return _Tokenizers(definition, pieces)
 
 
@@ -111,9 +100,9 @@ def _align(definition: str, pieces: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both, row = _loaded(definition, pieces), TaskContext.get().partitionId() << 33
         for block in (b for batch in batches for b in _blocks(batch)):
-            a, b = both.encode(block.column(1).to_pylist())
-            n_a, n_b = (np.array([len(x) for x in ids]) for ids in (a, b))
-            a, b = (np.array([i for x in ids for i in x], np.int64) for ids in (a, b))
+            ids = [both.encode(text.as_py()) for text in block.column(1)]
+            n_a, n_b = (np.array([len(x[k]) for x in ids]) for k in (0, 1))
+            a, b = (np.concatenate([x[k] for x in ids]) for k in (0, 1))
             widths = both.a_widths[a], both.b_widths[b]
             group_a, group_b = token_groups(*widths)
             doc = np.repeat(np.arange(block.num_rows), n_a)
@@ -185,6 +174,10 @@ def _words(n: int) -> list[bytes]:
 @F.arrow_udf(StringType())
 def groups_sha256(a: pa.Array, b: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
     """SHA-256 of the groups as `a1,a2|b1;a3|b2,b3`; an empty string for a row without tokens."""
+    return pa.array([x for at in range(0, len(a), 128) for x in _digests(*[c.slice(at, 128) for c in (a, b, a_sizes, b_sizes)])], pa.string())
+
+
+def _digests(a: pa.Array, b: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> list[str]:
     ids = [x.flatten().to_numpy().astype(np.int64) for x in (a, b)]
     sizes = [x.flatten().to_numpy().astype(np.int64) for x in (a_sizes, b_sizes)]
     before = [np.cumsum(s) - s for s in sizes]
@@ -193,13 +186,13 @@ def groups_sha256(a: pa.Array, b: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array
         marked = ids[k] * 3
         marked[before[k] + sizes[k] - 1] += k + 1
         codes[np.arange(len(marked)) + np.repeat(before[1 - k] + (sizes[0] if k else 0), sizes[k])] = marked
-    words = _words(1 << int(max(x.max(initial=1) for x in ids)).bit_length())
+    words = _words(1 << max(16, int(max(x.max(initial=1) for x in ids)).bit_length()))
     ends = np.cumsum(a.value_lengths().to_numpy(zero_copy_only=False) + b.value_lengths().to_numpy(zero_copy_only=False))
     out, at = [], 0
     for end in ends.tolist():
         out.append(sha256(b"".join([words[c] for c in codes[at:end].tolist()])[:-1]).hexdigest() if end > at else "")
         at = end
-    return pa.array(out, pa.string())
+    return out
 
 
 def read_pieces(tokenizer_dir: str | None = None) -> bytes:

@@ -9,19 +9,19 @@ checkpoints at once. The files of `blocks` are in order, and so are the rows in
 
 from __future__ import annotations
 
-import os
 import re
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from glossa.llm import huffman
+from glossa.llm.byte_tokens import byte_letters, read_tokenizer
 from glossa.llm.rows import known_id, written
 from glossa.session import read_table, scratch_path
 
@@ -39,13 +39,6 @@ _BLOCK = "part int, block int, start long, ids array<long>, doc_ids array<long>,
 _TOKENS = "doc_id long, id long, start long, ids binary"
 
 
-def byte_letters() -> dict[int, str]:
-    """The printable letter that stands for each byte in byte-level vocabularies: itself, or the next one from U+0100."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
-
-
 _LETTERS = byte_letters()
 
 
@@ -122,17 +115,6 @@ def _encoded(texts: pa.Array, definition: str, end_id: int) -> tuple[np.ndarray,
     return np.frombuffer(b"".join(ids), "<u4"), np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int64)
 
 
-def token_count(tokenizer: str, text: str = "text") -> Column:
-    """The number of ids that a text has in a token file, its end id included. `tokenizer` is a JSON definition."""
-
-    @F.arrow_udf("long")
-    def count(texts: pa.Array) -> pa.Array:
-        inner, first = _loaded(tokenizer)
-        return pa.array([len(token_ids(t.as_py() or "", inner, first)) // 4 + 1 for t in texts], pa.int64())
-
-    return count(F.col(text))
-
-
 def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
@@ -262,12 +244,6 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
         _decode(np.array([r.bits for r in code], np.uint8)), _TOKENS)
 
 
-def read_tokenizer(tokenizer_dir: str | None = None) -> str:
-    """The JSON definition `byte_bpe_50k.json` in the given folder, or else in the folder `TOKENIZER_DIR`."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        return file.read()
-
-
 def token_file_report(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Writes the corpus as token ids, reads it back, and gives each document's place, length and checksum."""
     path = scratch_path(spark, "tokens")

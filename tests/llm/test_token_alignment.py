@@ -9,7 +9,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from glossa.llm import token_alignment
-from glossa.llm.token_file import byte_letters, read_tokenizer
+from glossa.llm.byte_tokens import byte_letters, read_tokenizer
 
 TEXTS = ["The cat sat on the mat.", "The cat sat on the mat.", None, "", " two  spaces\n\nand lines ", "naïve café \U0001f600 你好",
          "<|endoftext|> and <s> are plain here", "a▁b has the mark that stands for a space", "x" * 5000, "\t", "word " * 3000]
