@@ -23,7 +23,6 @@ import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from glossa.llm import byte_tokens
 from glossa.llm.byte_tokens import read_tokenizer
@@ -31,10 +30,11 @@ from glossa.llm.rows import written
 from glossa.session import read_table
 
 #: Bytes of text whose distinct pairs are numbered together; a longer text is a block by itself.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
-_ALIGNED = ("block long, row long, doc_id long, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>, "
-            "links binary, pairs array<long>, n_docs array<int>")
+_ALIGNED = "doc_id long, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
+_LINKED = ("block long, row long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, "
+           "links binary, times binary, pairs array<long>, n_docs array<int>")
 _TOTALS = "row long, n_links long, n_best long, count_sum long"
 
 
@@ -96,51 +96,82 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         at = end
 
 
+def _names(ddl: str) -> list[str]:
+    return [x.split()[0] for x in ddl.split(", ")]
+
+
+def _cut(block: pa.RecordBatch, both: _Tokenizers) -> tuple[list[np.ndarray], pa.RecordBatch]:
+    """The ids of each tokenizer in a block of documents, and the documents' groups."""
+    ids = [both.encode(text.as_py()) for text in block.column(1)]
+    n_a, n_b = (np.array([len(x[k]) for x in ids]) for k in (0, 1))
+    a, b = (np.concatenate([x[k] for x in ids]) for k in (0, 1))
+    group_a, group_b = token_groups(both.a_widths[a], both.b_widths[b])
+    doc = np.repeat(np.arange(block.num_rows), n_a)
+    n_groups = np.bincount(doc[np.flatnonzero(np.diff(group_a, prepend=-1))], minlength=block.num_rows)
+    return [a, b, doc], pa.RecordBatch.from_arrays(
+        [block.column(0), _lists(a, n_a), _lists(b, n_b), _lists(np.bincount(group_a), n_groups), _lists(np.bincount(group_b), n_groups)],
+        names=_names(_ALIGNED))
+
+
 def _align(definition: str, pieces: bytes):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = _loaded(definition, pieces)
+        yield from (_cut(block, both)[1] for batch in batches for block in _blocks(batch))
+
+    return run
+
+
+def _link(definition: str, pieces: bytes):
+    """Each document's distinct links, as places in its block's list of pairs, and how often it has them."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both, row = _loaded(definition, pieces), TaskContext.get().partitionId() << 33
         for block in (b for batch in batches for b in _blocks(batch)):
-            ids = [both.encode(text.as_py()) for text in block.column(1)]
-            n_a, n_b = (np.array([len(x[k]) for x in ids]) for k in (0, 1))
-            a, b = (np.concatenate([x[k] for x in ids]) for k in (0, 1))
-            widths = both.a_widths[a], both.b_widths[b]
-            group_a, group_b = token_groups(*widths)
-            doc = np.repeat(np.arange(block.num_rows), n_a)
-            groups = int(group_a[-1]) + 1 if len(a) else 0
-            n_groups = np.bincount(doc[np.flatnonzero(np.diff(group_a, prepend=-1))], minlength=block.num_rows)
-            one, two = token_links(*widths)
+            (a, b, doc), cut = _cut(block, both)
+            one, two = token_links(both.a_widths[a], both.b_widths[b])
             pairs, code = np.unique(a[one] << 32 | b[two], return_inverse=True)
-            held = np.unique(doc[one] * max(1, len(pairs)) + code) % max(1, len(pairs))
-            starts = np.concatenate([[0], np.cumsum(np.bincount(doc[one], minlength=block.num_rows))])
-            code = code.astype("<u4")
-            first = [None] * (block.num_rows - 1)
+            size = max(1, len(pairs))
+            held, times = np.unique(doc[one] * size + code, return_counts=True)
+            ends = np.cumsum(np.bincount(held // size, minlength=len(cut)))
+            held, times = (held % size).astype("<u4"), times.astype("<u4")
+            split = lambda x: pa.array([x[s:e].tobytes() for s, e in zip([0, *ends[:-1]], ends)], pa.binary())
+            lengths = [pc.list_value_length(cut.column(k)).cast(pa.int64()) for k in (1, 2, 3)]
+            first = [None] * (len(cut) - 1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(block.num_rows, row)), pa.array(np.arange(row, row + block.num_rows)), block.column(0),
-                 _lists(a, n_a), _lists(b, n_b), _lists(np.bincount(group_a, minlength=groups), n_groups),
-                 _lists(np.bincount(group_b, minlength=groups), n_groups),
-                 pa.array([code[s:e].tobytes() for s, e in zip(starts[:-1], starts[1:])], pa.binary()),
-                 pa.array([pairs, *first], pa.list_(pa.int64())), pa.array([np.bincount(held, minlength=len(pairs)), *first], pa.list_(pa.int32()))],
-                names=[x.split()[0] for x in _ALIGNED.split(", ")])
-            row += block.num_rows
+                [pa.array(np.full(len(cut), row)), pa.array(np.arange(row, row + len(cut))), cut.column(0), *lengths,
+                 groups_sha256(*cut.columns[1:]), split(held), split(times), pa.array([pairs, *first], pa.list_(pa.int64())),
+                 pa.array([np.bincount(held, minlength=len(pairs)), *first], pa.list_(pa.int32()))], names=_names(_LINKED))
+            row += len(cut)
 
     return run
 
 
+def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+
+
 def aligned_tokens(docs: DataFrame, tokenizer: str, pieces: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row for each row of `docs`: row, doc_id, a and b (the ids), a_sizes and b_sizes (tokens of each group).
+    """One row for each row of `docs`: doc_id, a and b (the ids), a_sizes and b_sizes (tokens of each group).
 
     `tokenizer` is the JSON definition of a byte-level tokenizer, which reads a space before the
     text; `pieces` is a sentencepiece model, which adds that space. A text that is null or empty, or that a
     tokenizer doesn't give back byte for byte, has no tokens. Rows without an id and rows that repeat are
-    aligned like all others; `row` tells them apart. The other columns are for `link_totals`.
+    aligned like all others.
+    """
+    return _texts(docs, doc_id, text).mapInArrow(_align(tokenizer, pieces), _ALIGNED)
+
+
+def linked_tokens(docs: DataFrame, tokenizer: str, pieces: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """What `aligned_tokens` finds, summed up for each row: n_a, n_b, n_groups and groups_sha256.
+
+    `row` tells rows apart. The other columns are for `link_totals`.
     """
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return written(rows.mapInArrow(_align(tokenizer, pieces), _ALIGNED), "aligned")
+    return written(_texts(docs, doc_id, text).mapInArrow(_link(tokenizer, pieces), _LINKED), "linked")
 
 
-def pair_counts(aligned: DataFrame) -> DataFrame:
+def pair_counts(linked: DataFrame) -> DataFrame:
     """For each pair of ids that is linked anywhere: pair (a's id times 2^32, plus b's), n, the documents that have it, and `best`, if no other b has more with this a."""
-    held = aligned.where("pairs is not null").select(F.explode(F.arrays_zip("pairs", "n_docs")).alias("x"))
+    held = linked.where("pairs is not null").select(F.explode(F.arrays_zip("pairs", "n_docs")).alias("x"))
     counts = written(held.groupBy(F.col("x.pairs").alias("pair")).agg(F.sum("x.n_docs").alias("n")), "pairs")
     a = F.shiftright("pair", 32)
     most = counts.groupBy(a.alias("a")).agg(F.max("n").alias("most"))  # a row for each id of the vocabulary at most
@@ -152,16 +183,16 @@ def _totals(rows: pa.Table, counts: pa.Table) -> pa.Table:
     at, n, best = (counts.column(i).to_numpy() for i in (1, 2, 3))
     held, top = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
     held[at], top[at] = n, best
-    links = [np.frombuffer(x, "<u4") for x in rows.column(2).to_pylist()]
-    return pa.table({"row": rows.column(1), "n_links": [len(x) for x in links], "n_best": [int(top[x].sum()) for x in links],
-                     "count_sum": [int(held[x].sum()) for x in links]}, schema=pa.schema([(x.split()[0], pa.int64()) for x in _TOTALS.split(", ")]))
+    links = [[np.frombuffer(x, "<u4").astype(np.int64) for x in pair] for pair in zip(*(rows.column(i).to_pylist() for i in (2, 3)))]
+    return pa.table([rows.column(1), pa.array([int(t.sum()) for _, t in links], pa.int64()), pa.array([int(top[x] @ t) for x, t in links], pa.int64()),
+                     pa.array([int(held[x] @ t) for x, t in links], pa.int64())], names=_names(_TOTALS))
 
 
-def link_totals(aligned: DataFrame) -> DataFrame:
-    """For each row of `aligned_tokens`: row, n_links, n_best (links to a's most frequent partners) and count_sum (their pairs' counts)."""
-    places = aligned.where("pairs is not null").select(F.col("block").alias("of"), F.posexplode("pairs").alias("at", "pair"))
-    counts = places.join(pair_counts(aligned), "pair").select("of", "at", "n", "best")
-    rows = aligned.select("block", "row", "links")
+def link_totals(linked: DataFrame) -> DataFrame:
+    """For each row of `linked_tokens`: row, n_links, n_best (links to a's most frequent partners) and count_sum (their pairs' counts)."""
+    places = linked.where("pairs is not null").select(F.col("block").alias("of"), F.posexplode("pairs").alias("at", "pair"))
+    counts = places.join(pair_counts(linked), "pair").select("of", "at", "n", "best")
+    rows = linked.select("block", "row", "links", "times")
     return rows.groupBy("block").cogroup(counts.groupBy("of")).applyInArrow(_totals, _TOTALS)
 
 
@@ -171,7 +202,6 @@ def _words(n: int) -> list[bytes]:
     return [f"{i}{mark}".encode() for i in range(n) for mark in ",|;"]
 
 
-@F.arrow_udf(StringType())
 def groups_sha256(a: pa.Array, b: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
     """SHA-256 of the groups as `a1,a2|b1;a3|b2,b3`; an empty string for a row without tokens."""
     return pa.array([x for at in range(0, len(a), 128) for x in _digests(*[c.slice(at, 128) for c in (a, b, a_sizes, b_sizes)])], pa.string())
@@ -203,9 +233,6 @@ def read_pieces(tokenizer_dir: str | None = None) -> bytes:
 
 def token_alignment_report(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How the two tokenizers cut each document, and how common their linked ids are in the corpus."""
-    aligned = aligned_tokens(read_table(spark, tables_dir, "documents"), read_tokenizer(tokenizer_dir), read_pieces(tokenizer_dir))
-    size = lambda x: F.size(x).cast("long")
-    rows = aligned.select("row", "doc_id", size("a").alias("n_a"), size("b").alias("n_b"), size("a_sizes").alias("n_groups"),
-                          groups_sha256("a", "b", "a_sizes", "b_sizes").alias("groups_sha256"))
-    return rows.join(link_totals(aligned), "row").select(
+    linked = linked_tokens(read_table(spark, tables_dir, "documents"), read_tokenizer(tokenizer_dir), read_pieces(tokenizer_dir))
+    return linked.drop("links", "times", "pairs", "n_docs").join(link_totals(linked), "row").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
