@@ -87,11 +87,11 @@ def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType = pa.int32()
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values, kind))
 
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _blocks(batch: pa.RecordBatch, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     total = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
     while at < batch.num_rows:
-        end = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + BLOCK_BYTES, "right")))
+        end = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + size, "right")))
         yield batch.slice(at, end - at)
         at = end
 
@@ -121,12 +121,12 @@ def _align(definition: str, pieces: bytes):
     return run
 
 
-def _link(definition: str, pieces: bytes):
+def _link(definition: str, pieces: bytes, block_bytes: int):
     """Each document's distinct links, as places in its block's list of pairs, and how often it has them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both, row = _loaded(definition, pieces), TaskContext.get().partitionId() << 33
-        for block in (b for batch in batches for b in _blocks(batch)):
+        for block in (b for batch in batches for b in _blocks(batch, block_bytes)):
             (a, b, doc), cut = _cut(block, both)
             one, two = token_links(both.a_widths[a], both.b_widths[b])
             pairs, code = np.unique(a[one] << 32 | b[two], return_inverse=True)
@@ -161,12 +161,13 @@ def aligned_tokens(docs: DataFrame, tokenizer: str, pieces: bytes, doc_id: str =
     return _texts(docs, doc_id, text).mapInArrow(_align(tokenizer, pieces), _ALIGNED)
 
 
-def linked_tokens(docs: DataFrame, tokenizer: str, pieces: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def linked_tokens(docs: DataFrame, tokenizer: str, pieces: bytes, doc_id: str = "doc_id", text: str = "text",
+                  block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """What `aligned_tokens` finds, summed up for each row: n_a, n_b, n_groups and groups_sha256.
 
     `row` tells rows apart. The other columns are for `link_totals`.
     """
-    return written(_texts(docs, doc_id, text).mapInArrow(_link(tokenizer, pieces), _LINKED), "linked")
+    return written(_texts(docs, doc_id, text).mapInArrow(_link(tokenizer, pieces, block_bytes), _LINKED), "linked")
 
 
 def pair_counts(linked: DataFrame) -> DataFrame:

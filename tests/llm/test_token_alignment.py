@@ -4,7 +4,6 @@ import os
 from collections import Counter
 from hashlib import sha256
 
-import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -65,14 +64,20 @@ def report(spark, folder, rows):
     return token_alignment.token_alignment_report(spark, folder).collect()
 
 
-@pytest.mark.parametrize("block_bytes", [1, 4 << 20])
-def test_alignment_equals_plain_loops(spark, scratch, monkeypatch, block_bytes):
-    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", block_bytes)
+def test_alignment_equals_plain_loops(spark, scratch):
     found = {r.doc_id: tuple(r)[1:] for r in report(spark, scratch, [(i, t, 7) for i, t in enumerate(TEXTS)])}
     assert [found[i] for i in range(len(TEXTS))] == expected(TEXTS)
     assert found[7][:3] == (0, 0, 0)
 
 
+def test_counts_meet_across_blocks(spark):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").coalesce(1)
+    linked = token_alignment.linked_tokens(docs, read_tokenizer(), token_alignment.read_pieces(), block_bytes=1)
+    assert linked.select("block").distinct().count() > 5
+    found = {r.doc_id: (r.n_links, r.n_best, r.count_sum) for r in linked.join(token_alignment.link_totals(linked), "row").collect()}
+    assert [found[i] for i in range(len(TEXTS))] == [x[3:6] for x in expected(TEXTS)]
+
+
 def test_rows_without_id_and_repeats_are_kept(spark, scratch):
     rows = [(None, "same words"), (None, "same words"), (1, "same words"), (1, "same words")]
     found = report(spark, scratch, [(*r, 0) for r in rows])
