@@ -276,3 +276,22 @@ def model_agreement(ev: DataFrame, num_classes: int = 4) -> DataFrame:
         *[F.sum(c).cast("long").alias(c) for c in
           ["n_shared", "n_both_right", "n_a_only", "n_b_only", "n_both_wrong", "n_same_prediction"]]
     ).where(F.col("n_shared") > 0)
+
+
+def auc(scored: DataFrame, buckets: int = 4096) -> DataFrame:
+    """(n_negative, n_positive, auc) for rows (score from 0 to 1, positive): the share of pairs in which the
+    positive row has the higher score, equal scores counting half; null without pairs.
+
+    Rows are counted by distinct score. How many negative rows lie below a score comes from counts of score ranges and
+    an order within each range, so scores are never sorted as a whole.
+    """
+    bucket = F.floor(F.col("score") * buckets)
+    is_positive = F.col("positive").cast("long")
+    by_score = scored.groupBy(bucket.alias("bucket"), "score").agg(F.sum(is_positive).alias("p"), F.sum(1 - is_positive).alias("n"))
+    ranges = by_score.groupBy("bucket").agg(F.sum("n").alias("held"))  # a row for each range
+    ranges = ranges.select("bucket", (F.sum("held").over(Window.orderBy("bucket")) - F.col("held")).alias("before"))
+    below = F.col("before") + F.sum("n").over(Window.partitionBy("bucket").orderBy("score")) - F.col("n")
+    won = by_score.join(F.broadcast(ranges), "bucket").select("n", "p", (F.col("p") * (below + F.col("n") / 2)).alias("won"))
+    total = won.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "p", "won")])
+    return total.select(F.col("n").alias("n_negative"), F.col("p").alias("n_positive"),
+                        F.try_divide(F.col("won"), F.col("n") * F.col("p")).cast("double").alias("auc"))

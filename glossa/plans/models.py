@@ -12,13 +12,17 @@ from glossa.session import read_table
 
 
 def _score_stored(spark: SparkSession, tables_dir: str, model_name: str, tensors: list[str]) -> DataFrame:
+    return score_texts(spark, tables_dir, _distinct(spark, tables_dir), model_name, tensors)
+
+
+def score_texts(spark: SparkSession, tables_dir: str, rows: DataFrame, model_name: str, tensors: list[str], key: str = "article_id") -> DataFrame:
+    """(key, logits, prediction) of a stored model for rows with a description."""
     weights = read_table(spark, tables_dir, "model_weights")
     vocab_id = weights.where(weights.model_name == model_name).select("vocab_id").first()["vocab_id"]
     params = neural.load_params(weights, model_name, tensors)
     vocab = stored_vocab(spark, tables_dir, vocab_id)
-    docs = with_tokens(_distinct(spark, tables_dir))
-    encoded = vocab_ops.encode_and_pad(docs, vocab, SEQ_LEN, vocab_is_small=vocab_ops.vocab_fits_broadcast(vocab))
-    return neural.score(encoded, params)
+    encoded = vocab_ops.encode_and_pad(with_tokens(rows), vocab, SEQ_LEN, key=key, vocab_is_small=vocab_ops.vocab_fits_broadcast(vocab))
+    return neural.score(encoded, params, key=key)
 
 
 def score_cnn(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,6 +33,32 @@ def score_lstm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _score_stored(spark, tables_dir, "lstm_small", neural.LSTM_TENSORS)
 
 
+def classify_files(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """The topic of every article in the JSON Lines files below `folder`, plain or gzip, labelled or not.
+
+    Returns (file_name, line, predicted_class, confidence), written as a table. Lines that aren't one JSON object go to a
+    table of their own, with file, line and reason.
+    """
+    from pyspark.sql import functions as F
+
+    from glossa.functions.scoring import max_softmax
+    from glossa.session import scratch_path, write_and_reload
+    from glossa.sources import feed
+    from glossa.sources.corpus import read_class_names
+
+    root = scratch_path(spark, "classified")
+    feed.allow_duplicate_json_keys(spark)
+    lines = feed.read_landed_lines(spark, folder).withColumn("file_name", feed.relative_name(spark, folder))
+    parsed = feed.parse_lines(lines).select("file_name", F.col("line_no").alias("line"), "reason", "description", F.monotonically_increasing_id().alias("row"))
+    parsed = write_and_reload(parsed, f"{root}/lines")
+    parsed.where(~feed.is_object()).select("file_name", "line", "reason").write.parquet(f"{root}/quarantine")
+    good = parsed.where(feed.is_object())
+    scored = score_texts(spark, tables_dir, good, "cnn_small", neural.CNN_TENSORS, key="row")
+    names = read_class_names(spark, tables_dir).select((F.col("label") - 1).alias("prediction"), F.col("name").alias("predicted_class"))
+    topics = scored.join(F.broadcast(names), "prediction", "left").join(good.select("row", "file_name", "line"), "row")
+    return write_and_reload(topics.select("file_name", "line", "predicted_class", max_softmax("logits").alias("confidence")), f"{root}/topics")
+
+
 def _tfidf_inputs(spark: SparkSession, tables_dir: str):
     from glossa.plans.common import MAX_TOKENS, split_tokens, train_rows
 
@@ -112,7 +142,7 @@ TRAIN_OUTPUT_SCHEMA = (
 )
 
 
-def _run_folder(features: DataFrame, cfg) -> str:
+def run_folder(features: DataFrame, cfg) -> str:
     """The folder of the run with these rows and settings: the same after a stop, another if either changes."""
     from dataclasses import asdict
     from hashlib import sha256
@@ -146,7 +176,7 @@ def train_and_measure(spark: SparkSession, tables_dir: str, kind: str, out_dir:
     vocab_size = vocab.agg(F.max("token_id")).first()[0] + 1
     cfg = training.TrainConfig(kind=kind, vocab_size=vocab_size, **settings)
     out_dir = out_dir or scratch_path(spark, f"train_{kind}")
-    res = training.train(features, cfg, _run_folder(features, cfg))
+    res = training.train(features, cfg, run_folder(features, cfg))
     spark.createDataFrame(neural.params_to_rows(res.params, kind),
                           "model_name string, tensor string, shape array<int>, values array<float>") \
         .write.parquet(f"{out_dir}/weights")

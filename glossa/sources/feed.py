@@ -24,13 +24,13 @@ def landed_split(file_name: str = "file_name") -> Column:
 
 
 def read_landed_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """(file_name, line_no, payload, landed_at) from landed .jsonl / .jsonl.gz files.
+    """(file_name, line_no, payload, landed_at) from landed .jsonl / .jsonl.gz files, those in subfolders included.
 
-    Spark reads gzip by extension. Line numbers are exact however files are split: rows
+    Spark reads gzip by extension. A line ends at a line feed, and nowhere else. Line numbers are exact however files are split: rows
     are counted per (file, block start), running offsets over that small table give each
     block's first line number, and rows are numbered within their block.
     """
-    raw = spark.read.text(paths).select(
+    raw = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
@@ -45,6 +45,14 @@ def read_landed_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return numbered.select("file_name", line_no.cast("long").alias("line_no"), "payload", "landed_at")
 
 
+def relative_name(spark: SparkSession, folder: str, file_name: str = "file_name") -> Column:
+    """The name of a file below `folder`, from the file's full and escaped address."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    root = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath()
+    decoded = F.url_decode(F.replace(F.col(file_name), F.lit("+"), F.lit("%2B")))
+    return F.substring(F.regexp_replace(decoded, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""), len(root.rstrip("/")) + 2, 1 << 30)
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_name, line_no): the earliest landing of a re-landed line."""
     first = F.min_by(F.struct("payload", "landed_at"), "landed_at")
@@ -107,14 +115,18 @@ def corpus_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason") == "ok").select(*CORPUS_COLUMNS)
 
 
+def is_object() -> Column:
+    """Whether a parsed line is one JSON object, with or without a usable label."""
+    return ~F.col("reason").isin("blank", "unparsable", "not_object")
+
+
 def quarantine_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason") != "ok").select("file_name", "line_no", "split", "reason")
 
 
 def normalized_records(parsed: DataFrame) -> DataFrame:
     """Lines that parse as JSON objects, with their text under `description`."""
-    objects = parsed.where(~F.col("reason").isin("blank", "unparsable", "not_object"))
-    return objects.select("file_name", "line_no", "description", "had_text_key")
+    return parsed.where(is_object()).select("file_name", "line_no", "description", "had_text_key")
 
 
 def allow_duplicate_json_keys(spark: SparkSession) -> None:

@@ -2,7 +2,10 @@ import gzip
 import json
 import os
 
-from glossa.sources import feed
+import pytest
+
+from glossa.plans import models
+from glossa.sources import feed, sinks
 
 # Made-up landed lines for the test: good records, string labels, broken and odd lines.
 LINES = [
@@ -64,3 +67,35 @@ def test_read_landed_lines_plain_and_gzip(spark, scratch):
         by_file.setdefault(os.path.basename(r.file_name), {})[r.line_no] = r.payload
     assert by_file["p1.jsonl"] == {i + 1: p for i, p in enumerate(payloads)}
     assert by_file["p2.jsonl.gz"] == {i + 1: p for i, p in enumerate(payloads[:100])}
+
+
+def test_named_files_read_back_alike_plain_and_compressed(spark, scratch):
+    """Payloads are made up; some aren't JSON."""
+    payloads = ['{"text": "a"}', "", "  ", "with \r return", "é   line", "[1]"] * 50
+    names = ["landing/train/a b+c%41.jsonl", "landing/train/a b+c%41.jsonl.gz", "x.gz"]
+    rows = [(n, i + 1, p) for n in names for i, p in enumerate(payloads)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, payload string").repartition(7)
+    sinks.write_named_files(lines, f"{scratch}/files")
+    with gzip.open(f"{scratch}/files/{names[1]}") as zipped, open(f"{scratch}/files/{names[0]}", "rb") as plain:
+        assert zipped.read() == plain.read() == "".join(p + "\n" for p in payloads).encode()
+    back = feed.read_landed_lines(spark, f"{scratch}/files").select(
+        feed.relative_name(spark, f"{scratch}/files").alias("file_name"), "line_no", "payload").collect()
+    assert sorted(map(tuple, back)) == sorted(rows)
+
+
+@pytest.mark.parametrize("name", ["../out.jsonl", "/etc/x", "a/../../b", "", None])
+def test_names_outside_the_folder_are_refused(spark, scratch, name):
+    lines = spark.createDataFrame([(name, 1, "x")], "file_name string, line_no long, payload string")
+    with pytest.raises(ValueError, match="not a name"):
+        sinks.write_named_files(lines, f"{scratch}/files")
+
+
+def test_landed_files_are_classified_without_labels(spark, sf001, scratch):
+    """The articles are made up; two lines are broken on purpose."""
+    good = ['{"text": "shares fell as the market closed"}', '{"description": null}', '{"label": 9, "description": "the team won"}']
+    lines = [(f"{n}.jsonl{z}", i + 1, p) for n in "ab" for z in ("", ".gz") for i, p in enumerate([*good, '{"cut', ""])]
+    sinks.write_named_files(spark.createDataFrame(lines, "file_name string, line_no long, payload string"), f"{scratch}/files")
+    rows = models.classify_files(spark, sf001, f"{scratch}/files").collect()
+    assert len(rows) == 12 and {r.line for r in rows} == {1, 2, 3}
+    assert len({(r.line, r.predicted_class, r.confidence) for r in rows}) == 3
+    assert all(0.25 <= r.confidence <= 1 and r.predicted_class for r in rows)
