@@ -122,7 +122,7 @@ def _cells(handle, names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell: list[tuple] = []
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
+            for row in (r for at in range(0, batch.num_rows, 512) for r in zip(*(c.to_pylist() for c in batch.slice(at, 512).columns))):
                 if cell and cell[0][:3] != row[:3]:
                     if found := handle([r for r in cell if r[3]], [r for r in cell if not r[3]]):
                         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=names)
@@ -152,11 +152,11 @@ def _linked(asks: list[tuple], has: list[tuple]) -> list[tuple]:
     """For each asking row one link to each other component with a similar enough full set."""
     if not asks or not has:
         return []
-    sizes = np.array([len(r[6]) for r in has])
-    sets, starts = np.concatenate([np.array(r[6], np.int64) for r in has]), np.cumsum(sizes) - sizes
+    sizes = np.array([len(r[6]) // 8 for r in has])
+    sets, starts = np.frombuffer(b"".join([r[6] for r in has]), np.int64), np.cumsum(sizes) - sizes
     out = []
     for row in asks:
-        own = np.array(row[6], np.int64)
+        own = np.frombuffer(row[6], np.int64)
         at = np.minimum(np.searchsorted(own, sets), len(own) - 1)
         shared = np.add.reduceat((own[at] == sets).astype(np.int64), starts)
         partner = {has[i][5]: has[i][4] for i in np.flatnonzero(100 * shared >= 75 * (sizes + len(own) - shared))}
@@ -168,7 +168,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for at in range(0, whole.num_rows, 512):
             batch = whole.slice(at, 512)
-            sets = pa.array([np.sort(s.view(np.int64)) for s in shingle_sets(batch.column(1))], pa.list_(pa.int64()))
+            sets = pa.array([np.sort(s.view(np.int64)).tobytes() for s in shingle_sets(batch.column(1))], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), sets], names=["id", "shingles"])
 
 
@@ -177,15 +177,25 @@ def _full_sets(ids: DataFrame, texts: DataFrame) -> DataFrame:
     ids = written(ids, "candidates")
     if count_at_most(ids, 1_000_000) <= 1_000_000:
         ids = F.broadcast(ids)
-    return written(texts.join(ids, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>").dropDuplicates(["id"]), "shingles")
+    return written(texts.join(ids, "id", "left_semi").mapInArrow(_sets, "id long, shingles binary").dropDuplicates(["id"]), "shingles")
+
+
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs (a, b, set of a, set of b) whose sets are similar enough."""
+    for batch in batches:
+        near = []
+        for one, two in zip(batch.column(2), batch.column(3)):
+            one, two = np.frombuffer(one.as_buffer(), np.int64), np.frombuffer(two.as_buffer(), np.int64)
+            shared = np.count_nonzero(one[np.minimum(np.searchsorted(one, two), len(one) - 1)] == two)
+            near.append(100 * shared >= 75 * (len(one) + len(two) - shared))
+        yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets have a Jaccard similarity of 0.75 or more."""
     sets = _full_sets(pairs.select("a").union(pairs.select("b")).distinct().toDF("id"), texts)
-    both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b")
-    shared = F.size(F.array_intersect("one", "two"))
-    return both.where(100 * shared >= 75 * (F.size("one") + F.size("two") - shared)).select("a", "b")
+    both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "two"), "b").select("a", "b", "one", "two")
+    return both.mapInArrow(_similar, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -251,8 +261,23 @@ def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """(row, doc_id, text) for each row; the id is left out where rows with different texts share it."""
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    key = F.xxhash64("text")
+    shared = written(rows.where("doc_id is not null").groupBy("doc_id").agg(F.min(key).alias("low"), F.max(key).alias("high")).where(
+        "low < high").select("doc_id", F.lit(True).alias("shared")), "shared-ids")
+    if shared.isEmpty():
+        return rows
+    return rows.join(shared, "doc_id", "left").select("row", F.when(F.col("shared").isNull(), F.col("doc_id")).alias("doc_id"), "text")
+
+
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with one row of each group of near duplicates, the one with the smallest id."""
-    found = written(near_duplicates(docs), "groups")
-    return one_row_each(docs, [known_id()], found.where("not kept").select("id").distinct(),
-                        found.where("kept").select("id"))
+    """The documents with one row of each group of near duplicates, the one with the smallest id.
+
+    Rows that share an id but not their text are documents of their own.
+    """
+    rows = _told_apart(docs)
+    found = written(near_duplicates(rows), "groups")
+    return one_row_each(rows, [known_id()], found.where("not kept").select("id").distinct(),
+                        found.where("kept").select("id")).select("row.*")

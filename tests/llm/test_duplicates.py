@@ -136,3 +136,11 @@ def test_patience_diff_is_a_common_subsequence():
         pairs = line_dedup.patience_diff(a, b)
         assert all(a[i] == b[j] for i, j in pairs)
         assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(pairs, pairs[1:]))
+
+
+def test_different_texts_under_one_id_both_stay(spark):
+    words = [f"w{i}" for i in range(40)]
+    rows = [(1, " ".join(words), "a", "x"), (1, " ".join(reversed(words)), "b", "x"), (2, " ".join([*words, "end"]), "c", "x"), (None, None, "d", "x")]
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, row string, id string"))
+    assert kept.columns == ["doc_id", "text", "row", "id"]
+    assert len({r.row for r in kept.collect()} & {"a", "c"}) == 1 and {r.row for r in kept.collect()} >= {"b", "d"} and kept.count() == 3
