@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from math import ceil
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -103,6 +104,15 @@ def _match(table_bytes: int):
     return run
 
 
+def _buckets(left: DataFrame, table_bytes: int) -> int:
+    """So many buckets that each fills half a table on average; most records then need one round at any size.
+
+    Characters stand for bytes here, so that no content is read to count them.
+    """
+    size = left.agg(F.sum("chars")).first()[0] or 0
+    return max(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(2 * size / table_bytes))
+
+
 def exact_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", table_bytes: int = TABLE_BYTES
 ) -> DataFrame:
@@ -119,18 +129,18 @@ def exact_duplicates(
         F.col(doc_id).cast("long").alias("doc_id"), known_id(doc_id, text).alias("id"),
         F.length(whole).cast("long").alias("chars"), F.translate(whole, IGNORED, "").cast("binary").alias("content"))
     gathered = written(records.mapInArrow(_gather(table_bytes), _GATHERED), "records")
-    left = gathered.where("content is not null").select("part", "content", "chars", "best", "n")
+    left = gathered.where("n is not null").select("part", "content", "chars", "best", "n")
     matched, level = None, 0
     while True:
-        bucket = left.repartition(F.xxhash64("content", F.lit(level)))
+        bucket = left.repartition(_buckets(left, table_bytes), F.xxhash64("content", F.lit(level)))
         out = written(bucket.mapInArrow(_match(table_bytes), _MATCHED), f"bucket-{level}")
-        done = out.where("content is null").select("part", "keep_id", "group_size", "sha")
+        done = out.where("n is null").select("part", "keep_id", "group_size", "sha")
         matched = done if matched is None else matched.unionByName(done)
-        left = out.where("content is not null").select("part", "content", "chars", "best", "n")
+        left = out.where("n is not null").select("part", "content", "chars", "best", "n")
         if left.isEmpty():
             break
         level += 1
-    members = gathered.where("content is null").select("doc_id", "id", "part")
+    members = gathered.where("n is null").select("doc_id", "id", "part")
     return members.join(matched, "part").select(
         "doc_id", "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"),
         F.col("sha").alias("text_sha256"), "id")

@@ -6,6 +6,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from glossa.llm import exact_dedup, line_dedup, near_dedup, shingles
 from glossa.llm.components import components
@@ -27,6 +28,16 @@ def test_exact_duplicates_equal_brute_force(spark, sf0001, table_bytes):
     assert len(got) == docs.count() and all(r.kept == (r.doc_id == r.keep_id) for r in got)
 
 
+def test_exact_duplicates_need_few_rounds(spark, monkeypatch):
+    """Content of a hundred times what all tables of the usual number of tasks hold together."""
+    rounds, write = [], exact_dedup.written
+    monkeypatch.setattr(exact_dedup, "written", lambda df, name: rounds.append(name) or write(df, name))
+    docs = spark.range(4000).select((F.col("id") % 3900).alias("doc_id"), F.repeat(F.sha2((F.col("id") % 3900).cast("string"), 256), 3).alias("text"))
+    found = exact_dedup.exact_duplicates(docs, table_bytes=1000)
+    assert found.where("group_size = 2").count() == 200 and found.count() == 4000
+    assert sum(name.startswith("bucket") for name in rounds) <= 3
+
+
 def test_exact_duplicates_of_odd_rows(odd_docs, no_docs):
     got = {r.doc_id: r for r in exact_dedup.exact_duplicates(odd_docs).where("doc_id is not null").collect()}
     assert (got[1].keep_id, got[1].group_size, got[2].kept) == (2, 2, True)
