@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glossa.functions.scoring import softmax_at
-from glossa.operators import bootstrap, linear, neural, sampling, training
+from glossa.functions.scoring import max_softmax, softmax_at
+from glossa.functions.text import tokens_of
+from glossa.operators import bootstrap, calibration, linear, neural, sampling, slices, training
 from glossa.operators import errors as err_ops
 from glossa.operators import evaluation as ev_ops
 from glossa.operators import vocab as vocab_ops
@@ -15,7 +16,7 @@ from glossa.plans.common import DEV_FRACTION, MAX_TOKENS, SEQ_LEN, with_tokens
 from glossa.plans.evaluation import evaluated
 from glossa.plans.features import split_leakage
 from glossa.plans.models import run_folder
-from glossa.session import join_checked, scratch_path, write_and_reload
+from glossa.session import join_checked, read_table, scratch_path, write_and_reload
 from glossa.sources.corpus import distinct_articles, labelled_articles, read_articles, read_class_names
 
 FOLDS = 5
@@ -130,3 +131,28 @@ def split_shift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = neural.score(held, trained.params).join(held.select("article_id", "y"), "article_id")
     scored = write_and_reload(scored.select("article_id", F.col("y").alias("side"), softmax_at("logits", F.lit(1)).alias("score")), scratch_path(spark, "side_scores"))
     return ev_ops.auc(scored.select("score", (F.col("side") == 1).alias("positive"))).toDF("n_train", "n_test", "auc")
+
+
+def calibrate_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scored row's confidence, and how often its run is right at that confidence.
+
+    The function is learned on half of the articles and written for use on new scores; so is the mean squared error of both numbers on the other half.
+    """
+    held_out = F.substring(sampling.md5_key(sampling.SPLIT_SEED), 1, 1) > "7"
+    ev = evaluated(spark, tables_dir, with_logits=True).where("logits is not null")
+    rows = write_and_reload(ev.select("run_id", "article_id", F.round(max_softmax("logits"), 6).alias("confidence"),
+                                      (F.col("y") == F.col("prediction")).alias("right"), held_out.alias("held_out")), scratch_path(spark, "confidences"))
+    curves = write_and_reload(calibration.calibration_curves(rows), scratch_path(spark, "calibration_curves"))
+    out = rows.join(curves, ["run_id", "confidence"])
+    error = lambda column: F.avg(F.pow(F.col(column) - F.col("right").cast("int"), 2)).alias(f"{column}_error")
+    out.where("held_out").groupBy("run_id").agg(error("confidence"), error("calibrated")).write.parquet(scratch_path(spark, "calibration_errors"))
+    return out.select("run_id", "article_id", "confidence", "calibrated", "held_out")
+
+
+def weak_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Combinations of source, month, length and class in which a run errs more often than chance explains."""
+    length = ev_ops.length_bucket(F.size(tokens_of("description")))
+    month = F.trunc(F.to_date("published_at"), "month")
+    articles = read_articles(spark, tables_dir).select("article_id", "label", "source", month.alias("month"), length.alias("length"))
+    ev = ev_ops.evaluated_rows(read_table(spark, tables_dir, "scores"), articles, ["source", "month", "length"])
+    return slices.weak_slices(ev.withColumn("label", F.col("y") + 1), ["source", "month", "length", "label"])
