@@ -5,8 +5,8 @@ shortest run with enough words is hashed. These runs cover every line of every p
 points to the earliest document that has it, so that one that a third of all documents share still
 costs only one pair for each of them. Each pair is aligned by patience diff: lines that occur
 once in both are matched in the longest common order, and the gaps between them are treated alike.
-Aligned blocks of enough words are deleted from the later document, whose other lines are then
-aligned again. Passages that stand in another order, or overlap, are found by their runs. A passage's
+Aligned blocks of enough words are deleted from the later document. Passages that stand in another
+order, or repeat, are then aligned one by one, where their shared runs of lines lie. A passage's
 earliest copy always stays.
 """
 
@@ -105,20 +105,36 @@ def _runs(least_words: int):
     return run
 
 
-def _in_common_runs(earlier: list, later: list, words: list[int], least_words: int) -> set[int]:
-    """The lines of the later document in runs of at least so many words that both have, wherever they stand."""
+def _moved(earlier: list, later: list, words: list[int], least_words: int, removed: set[int]) -> Iterator[tuple[int, int, int]]:
+    """Stretches (start in the earlier document, start and end in the later one) of shared runs that still have a line to remove."""
     size = dict(zip(later, words))
-    known = {tuple(earlier[a:b]) for a, b in zip(*shortest_runs([size.get(x, least_words) for x in earlier], least_words))}
-    return {k for a, b in zip(*shortest_runs(words, least_words)) if tuple(later[a:b]) in known for k in range(a, b)}
+    starts, ends = shortest_runs([size.get(x, least_words) for x in earlier], least_words)
+    where = {tuple(earlier[a:b]): int(a) for a, b in zip(starts, ends)}
+    found: dict[int, list[int]] = {}  # by distance between the two places: the stretch that may still grow
+    for a, b in sorted(zip(*(x.tolist() for x in shortest_runs(words, least_words)))):
+        at = where.get(tuple(later[a:b]))
+        if at is None or all(j in removed for j in range(a, b)):
+            continue
+        stretch = found.get(at - a)
+        if stretch and a <= stretch[1]:
+            stretch[1] = max(b, stretch[1])
+            continue
+        if stretch:
+            yield stretch[0] + at - a, *stretch
+        found[at - a] = [a, b]
+    for distance, (a, b) in found.items():
+        yield a + distance, a, b
 
 
 def _removed(earlier: list, later: list, words: list[int], least_words: int) -> list[int]:
-    """The lines of the later document in common blocks of at least so many words."""
-    removed, later = _in_common_runs(earlier, later, words, least_words), list(later)
-    while found := _blocks(earlier, later, words, least_words):
-        removed |= set(found)
-        for j in found:
-            later[j] = None
+    """The lines of the later document in aligned blocks of at least so many words.
+
+    The documents are aligned as wholes first. Passages in another order, or repeated, can't be part of that alignment; shared runs
+    show where they stand, and each is aligned with its own place in the earlier document.
+    """
+    removed = set(_blocks(earlier, later, words, least_words))
+    for i, a, b in _moved(earlier, later, words, least_words, removed):
+        removed |= {a + j for j in _blocks(earlier[i : i + b - a], later[a:b], words[a:b], least_words)}
     return sorted(removed)
 
 
@@ -173,11 +189,14 @@ def without_repeated_passages(
     cut = cut.select("id", "text_key", F.explode("removed").alias("at")).groupBy("id", "text_key").agg(F.collect_set("at").alias("cut"))
     cut = written(cut.join(hashed.select("id", "text_key", "at"), ["id", "text_key"]).select(
         "id", "text_key", F.array_sort(F.transform("cut", lambda i: F.get("at", i))).alias("removed")), "removed")
-    whole = F.split("text", "\n")
-    left = F.when(F.col("removed").isNull(), F.col("text")).otherwise(
-        F.array_join(F.filter(whole, lambda line, i: ~F.array_contains("removed", i)), "\n"))
-    return rows.join(cut.hint("merge"), ["id", "text_key"], "left").select(
-        "doc_id", F.coalesce(F.size(whole), F.lit(0)).alias("n_lines"), F.coalesce("removed", F.array().cast("array<int>")).alias("removed"), left.alias("text"))
+    texts = rows.join(cut.hint("merge"), ["id", "text_key"], "left").withColumn("whole", F.split("text", "\n"))
+    # What stands between one removed line and the next, so that long texts take one pass.
+    texts = texts.withColumn("ends", F.concat(F.array(F.lit(-1)), "removed", F.array(F.size("whole"))))
+    between = F.transform(F.sequence(F.lit(1), F.size("removed") + 1), lambda k: F.slice(
+        "whole", F.get("ends", k - 1) + 2, F.get("ends", k) - F.get("ends", k - 1) - 1))
+    left = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(between), "\n"))
+    return texts.select("doc_id", F.coalesce(F.size("whole"), F.lit(0)).alias("n_lines"),
+                        F.coalesce("removed", F.array().cast("array<int>")).alias("removed"), left.alias("text"))
 
 
 def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from hashlib import sha256
+from time import perf_counter
 
 import numpy as np
 import pyarrow as pa
@@ -140,6 +141,32 @@ def test_repeated_passages_of_odd_rows(spark, odd_docs, no_docs):
     assert line_dedup.without_repeated_passages(no_docs).count() == 0
 
 
+def test_the_alignment_decides_what_goes(monkeypatch):
+    """Random documents: exactly the lines of common runs go, and none without the alignment."""
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        a, b = rng.integers(0, 6, 15).tolist(), rng.integers(0, 6, 15).tolist()
+        size = rng.integers(1, 9, 6).tolist()
+        spans = [(i, j) for i in range(15) for j in range(i + 1, 16) if sum(size[x] for x in b[i:j]) >= 12]
+        shared = {tuple(a[i:j]) for i in range(15) for j in range(i + 1, 16)}
+        want = sorted({k for i, j in spans if tuple(b[i:j]) in shared for k in range(i, j)})
+        assert line_dedup._removed(a, b, [size[x] for x in b], 12) == want
+    monkeypatch.setattr(line_dedup, "patience_diff", lambda a, b: [])
+    assert line_dedup._removed([1, 2], [1, 2], [9, 9], 12) == []
+
+
+def test_time_grows_with_the_lines():
+    """Equal documents, and one long line that repeats thousands of times."""
+    def seconds(n):
+        start = perf_counter()
+        assert len(line_dedup._removed(list(range(n)), list(range(n)), [5] * n, 12)) == n
+        assert len(line_dedup._removed([7], [7, 8] * (n // 2), [12, 1] * (n // 2), 12)) == n // 2
+        return perf_counter() - start
+
+    seconds(1000)
+    assert min(seconds(40_000) for _ in range(3)) < 4 * min(seconds(20_000) for _ in range(3))
+
+
 def test_patience_diff_is_a_common_subsequence():
     rng = np.random.default_rng(2)
     for _ in range(50):
