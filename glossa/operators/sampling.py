@@ -86,6 +86,24 @@ def stratified_split(corpus: DataFrame, fraction: str | Decimal = "0.1", seed: i
     )
 
 
+def nested_samples(rows: DataFrame, steps: int, seed: int = SPLIT_SEED, label: str = "label", key: str = "article_id",
+                   prefix_len: int = 4) -> DataFrame:
+    """Adds `step`, from 1 to `steps`: the rows up to a step are half (rounded up) of each label's rows up to the next one.
+
+    Rows are taken in the order of `stratified_split`. The last step has all rows.
+    """
+    h = md5_key(seed, key)
+    pool = rows.select(label, key, h.alias("_h"))
+    sizes = pool.groupBy(label).agg(F.count(key).alias("n"))
+    out = rows.withColumn("step", F.lit(steps))
+    for step in range(steps - 1, 0, -1):
+        quota = sizes.select(label, F.ceil(F.col("n") / 2 ** (steps - step)).alias("quota"))
+        cuts = _cutoffs(pool, label, quota, "_h", key, prefix_len)
+        inside = F.struct(h.alias("h"), F.col(key).alias("k")) <= F.col("cut")
+        out = out.join(F.broadcast(cuts), label, "left").withColumn("step", F.when(inside, step).otherwise(F.col("step"))).drop("cut")
+    return out
+
+
 def epoch_batches(rows: DataFrame, epochs: int = 3, batch_size: int = 256, seed: int = SPLIT_SEED,
                   key: str = "article_id", bucket_bits: int = 16, first_epoch: int = 1) -> DataFrame:
     """Reshuffle rows every epoch and cut them into consecutive mini-batches.
