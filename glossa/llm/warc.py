@@ -3,7 +3,8 @@
 A long record is stored in segments, which may lie in different files. Continuation records are
 grouped by the record that they continue, put in order of their segment number and joined if
 their length is the total that the last one states. The HTTP response inside has its body in
-chunked transfer framing. Pages that repeat a long payload are stored as revisits without it.
+chunked transfer framing. Pages that repeat a long payload are stored as revisits without it, which
+name the record that has it. Every record is a gzip member of its own, so that readers can start at any record.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from collections.abc import Iterator
 from hashlib import sha1
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +26,9 @@ LEAST_REVISIT = 1000
 #: Bytes of content in one record, and in one chunk of a body.
 SEGMENT_BYTES = 65_536
 CHUNK_BYTES = 8192
+#: A gzip member of fewer than 16 MB ends with a zero byte, the highest of its length. The writer puts that byte after each row.
+MEMBER_BYTES = 8 << 20
+MEMBER_END = b"\0"
 #: Up to so many revisits are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
@@ -70,25 +73,28 @@ def unchunked(framed: bytes) -> bytes | None:
         at += 2
 
 
-def _record(fields: dict[str, object], block: bytes) -> str:
-    """A record without the two line ends that close it, which the text writer puts between rows."""
-    fields = {"WARC-Type": None, **fields, "Content-Length": len(block)}
-    head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()) + "\r\n"
-    return head + block.decode()
+def _record(fields: dict[str, object], block: bytes) -> bytes:
+    """The record as a gzip member (very long ones as several), without the last byte."""
+    head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in {**fields, "Content-Length": len(block)}.items())
+    data = b"%s\r\n%s\r\n\r\n" % (head.encode(), block)
+    members = b"".join(zlib.compress(data[at : at + MEMBER_BYTES], wbits=31) for at in range(0, len(data), MEMBER_BYTES))
+    return members.removesuffix(MEMBER_END)
+
+
+def _name(page: int | None, tag: int, copy: int = 1) -> str:
+    return f"<urn:page:{'' if page is None else page}:{tag & (1 << 64) - 1:016x}{f':{copy}' if copy > 1 else ''}>"
 
 
 def _records(segment_bytes: int):
     """The records of each page."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        serial = TaskContext.get().partitionId() << 33
         for whole in batches:
             for at in range(0, whole.num_rows, 128):
                 out = []
-                for page, url, body, refers in zip(*(c.to_pylist() for c in whole.slice(at, 128).columns)):
-                    serial += 1
+                for page, url, body, tag, copy, refers, refers_tag in zip(*(c.to_pylist() for c in whole.slice(at, 128).columns)):
                     url = "".join((url or "about:blank").split())
-                    name = f"<urn:page:{'' if page is None else page}:{serial}>"
+                    name = _name(page, tag, copy)
                     digest = "sha1:" + b32encode(sha1(body).digest()).decode()
                     common = {"WARC-Record-ID": name, "WARC-Date": "1970-01-01T00:00:00Z", "WARC-Target-URI": url,
                               "Content-Type": "application/http;msgtype=response"}
@@ -96,7 +102,7 @@ def _records(segment_bytes: int):
                     if refers is not None:
                         out.append(_record({"WARC-Type": "revisit", **common, "WARC-Payload-Digest": digest,
                                             "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                                            "WARC-Refers-To": f"<urn:page:{refers}>"},
+                                            "WARC-Refers-To": _name(refers, refers_tag)},
                                            head + b"Content-Length: %d\r\n\r\n" % len(body)))
                         continue
                     parts = list(_cut(head + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(body), segment_bytes))
@@ -104,34 +110,62 @@ def _records(segment_bytes: int):
                         if i == 0:
                             fields = {"WARC-Type": "response", **common, "WARC-Payload-Digest": digest}
                         else:
-                            fields = {"WARC-Type": "continuation", "WARC-Record-ID": f"{name[:-1]}:{i + 1}>", "WARC-Date": common["WARC-Date"],
+                            fields = {"WARC-Type": "continuation", "WARC-Record-ID": f"{name[:-1]}:segment-{i + 1}>", "WARC-Date": common["WARC-Date"],
                                       "WARC-Segment-Origin-ID": name}
                         if len(parts) > 1:
                             fields["WARC-Segment-Number"] = i + 1
                         if i and i == len(parts) - 1:
                             fields["WARC-Segment-Total-Length"] = sum(map(len, parts))
                         out.append(_record(fields, part))
-                yield pa.RecordBatch.from_arrays([pa.array(out, pa.large_string()).cast(pa.string())], names=["value"])
+                yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["value"])
 
     return run
 
 
+def _numbered(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with a column `copy`: 1, and on to the number of copies for rows that repeat in full.
+
+    Only such rows are shuffled: one of each is kept, multiplied again and dealt out by its number.
+    """
+    repeated = written(keys.groupBy("tag").count().where("count > 1"), "repeated")
+    if repeated.isEmpty():
+        return rows.withColumn("copy", F.lit(1).cast("long"))
+    few = F.broadcast(repeated) if count_at_most(repeated, BROADCAST_ROWS) <= BROADCAST_ROWS else repeated
+    single = rows.join(few, "tag", "left_anti").withColumn("copy", F.lit(1).cast("long"))
+    one = rows.join(few, "tag").groupBy("tag").agg(F.first(F.struct(*rows.columns)).alias("row"), F.first("count").alias("n"))
+    starts = one.withColumn("start", F.explode(F.sequence(F.lit(1).cast("long"), "n", F.lit(1000).cast("long"))))
+    copies = starts.withColumn("copy", F.explode(F.sequence("start", F.least("n", F.col("start") + 999))))
+    return single.unionByName(copies.repartition("tag", "copy").select("row.*", "copy"))
+
+
 def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html",
                    segment_bytes: int = SEGMENT_BYTES) -> None:
-    """Writes one record for each page to gzipped archives in the new folder `path`.
+    """Writes one record for each page to archives (`.warc.gz`) in the new folder `path`.
 
     Of equal payloads of at least 1000 bytes the one with the largest page id is stored, the others
-    refer to it. A null html is an empty payload. Pages without an id are always stored.
+    refer to it. A null html is an empty payload. Pages without an id are always stored, and so are repeated
+    rows of the page that others refer to.
     """
+    spark = pages.sparkSession
     rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).cast("string").alias("url"),
                         F.coalesce(F.col(html), F.lit("")).cast("binary").alias("body"))
-    long_ = rows.where((F.length("body") >= LEAST_REVISIT) & F.col("page_id").isNotNull()).select("page_id", F.sha1("body").alias("digest"))
-    stored = long_.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least")).where("least < refers_to")
-    again = written(long_.join(stored.drop("least"), "digest").where("page_id != refers_to").distinct(), "revisits")
+    rows = rows.withColumn("digest", F.sha1("body")).withColumn("tag", F.xxhash64(F.coalesce("page_id", F.lit(-1)), F.coalesce("url", F.lit("")), "digest"))
+    keys = written(rows.select("page_id", "digest", "tag", (F.length("body") >= LEAST_REVISIT).alias("long")), "pages")
+    long_ = keys.where("long and page_id is not null").select("page_id", "digest", "tag")
+    stored = long_.groupBy("digest").agg(F.max(F.struct("page_id", "tag")).alias("last"), F.min("page_id").alias("least")).where("least < last.page_id")
+    stored = stored.select("digest", F.col("last.page_id").alias("refers_to"), F.col("last.tag").alias("refers_tag"))
+    again = written(long_.join(stored, "digest").where("page_id != refers_to").select("tag", "refers_to", "refers_tag").distinct(), "revisits")
     few = count_at_most(again, BROADCAST_ROWS) <= BROADCAST_ROWS
-    rows = rows.withColumn("digest", F.sha1("body")).join(F.broadcast(again) if few else again, ["page_id", "digest"], "left")
-    rows.select("page_id", "url", "body", "refers_to").mapInArrow(_records(segment_bytes), "value string").write.option(
-        "lineSep", END).option("compression", "gzip").text(path)
+    rows = _numbered(rows.drop("digest"), keys).join(F.broadcast(again) if few else again, "tag", "left")
+    records = rows.select("page_id", "url", "body", "tag", "copy", "refers_to", "refers_tag").mapInArrow(_records(segment_bytes), "value binary")
+    # A cast to string keeps the bytes as they are, and the text writer adds nothing but the separator.
+    records.select(F.col("value").cast("string")).write.option("lineSep", MEMBER_END.decode()).text(path)
+    file_path = spark._jvm.org.apache.hadoop.fs.Path
+    folder = file_path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    for found in [x.getPath() for x in files.listStatus(folder) if x.getPath().getName().startswith("part-")]:
+        if not files.rename(found, file_path(folder, found.getName().removesuffix(".txt") + ".warc.gz")):
+            raise OSError(f"could not name the archive {found.toString()}")
 
 
 def _parsed(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -236,7 +270,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     numbers = F.transform("segments", lambda s: s["number"])
     length = F.aggregate("segments", F.lit(0).cast("long"), lambda n, s: n + F.length(s["block"]))
     joined = joined.select(
-        F.lit("response").alias("kind"), F.aggregate("segments", F.lit(b""), lambda whole, s: F.concat(whole, s["block"])).alias("block"),
+        F.lit("response").alias("kind"), F.array_join(F.transform("segments", lambda s: s["block"].cast("string")), "").cast("binary").alias("block"),
         "page_id", F.lit(None).cast("long").alias("refers_to"), "digest",
         F.coalesce((length == F.col("total")) & (numbers == F.sequence(F.lit(1), F.size("segments"))), F.lit(False)).alias("complete"))
     return single.unionByName(joined).mapInArrow(_payloads, _PAGE)

@@ -1,8 +1,10 @@
 """Token files, archives and packing: exact round trips and brute-force optima."""
 
+import glob
 import os
 import zlib
 from collections import Counter
+from hashlib import sha1
 from itertools import combinations
 
 import numpy as np
@@ -54,6 +56,56 @@ def test_archives_round_trip(spark, scratch):
     assert {r.page_id: r.payload_bytes for r in got} == {i: len(t) for i, t in texts.items()}
 
 
+def _members(path):
+    """The records of an archive as another reader finds them: each gzip member is one record."""
+    data = open(path, "rb").read()
+    while data:
+        unzip = zlib.decompressobj(31)
+        record = unzip.decompress(data)
+        assert unzip.eof and record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n")
+        head, _, block = record.partition(b"\r\n\r\n")
+        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+        assert len(block) == int(fields["Content-Length"]) + 4
+        yield fields
+        data = unzip.unused_data
+
+
+def test_revisits_name_the_record_that_has_the_payload(spark, scratch):
+    pages = [(i, f"u{i % 3}", "long" * 300 + str(i % 4)) for i in range(40)] + [(39, "u0", "long" * 300 + "3")] * 1500 + [(39, "other", "long" * 300 + "3")]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/a")
+    records = [r for path in glob.glob(f"{scratch}/a/*.warc.gz") for r in _members(path)]
+    by_id = {r["WARC-Record-ID"]: r for r in records}
+    assert len(by_id) == len(records) == len(pages)
+    revisits = [r for r in records if r["WARC-Type"] == "revisit"]
+    assert len(revisits) == 36
+    for r in revisits:
+        target = by_id[r["WARC-Refers-To"]]
+        assert target["WARC-Type"] == "response" and target["WARC-Payload-Digest"] == r["WARC-Payload-Digest"]
+
+
+def test_archive_report_describes_every_page(spark, sf0001, scratch):
+    pages = read_table(spark, sf0001, "pages").select("page_id", "url", "html")
+    n = pages.count()
+    again = pages.where("page_id % 3 = 0").selectExpr("page_id + 1000000000 as page_id", "url", "html")
+    pages.unionByName(again).write.parquet(f"{scratch}/pages.parquet")
+    rows = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(f"{scratch}/pages.parquet").collect()}
+    last = {}
+    for i, body in rows.items():
+        last[body] = max(i, last.get(body, i))
+    got = warc.archive_report(spark, scratch).collect()
+    assert len(got) == len(rows) > n
+    for r in got:
+        body = rows[r.page_id]
+        refers = last[body] if len(body) >= 1000 and last[body] != r.page_id else None
+        assert (r.payload_bytes, r.payload_digest) == (len(body), sha1(body).hexdigest())
+        assert (r.record_type, r.refers_to) == ("response" if refers is None else "revisit", refers)
+
+
+def test_no_pages_make_no_records(spark, scratch):
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    assert warc.archive_report(spark, scratch).count() == 0
+
+
 def test_broken_framing_is_noticed():
     framed = warc.chunked(b"abc" * 9000)
     assert warc.unchunked(framed) == b"abc" * 9000
