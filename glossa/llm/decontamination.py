@@ -30,6 +30,8 @@ BLOCK_BYTES = 16 << 20
 
 _LEAK = "doc_id long, id long, text_key long, item_id long, start long, words long, equal_words long"
 _FILTER_BITS = 22
+#: Aligned words that are compared at once.
+_COMPARED = 1 << 20
 
 
 class _Index:
@@ -51,7 +53,10 @@ class _Index:
 
     def alignments(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Distinct (text, item, word of the text where the item would begin) of all seed hits."""
-        found = [np.zeros((0, 3), np.int64)]
+        # An alignment is one number, so that equal ones are found quickly.
+        items, longest = len(self.ids), int(np.diff(self.starts).max(initial=0))
+        width = longest + len(words) + 1
+        found = [np.zeros(0, np.int64)]
         for places, seeds, at, owner, seen in self.masks:
             hashes = sequence_hashes(words, places)
             maybe = np.flatnonzero(seen[hashes >> np.uint64(64 - _FILTER_BITS)])
@@ -60,8 +65,33 @@ class _Index:
             position = np.repeat(maybe, n)
             seed = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
             text = np.searchsorted(starts, position, "right") - 1
-            found.append(np.stack([text, owner[seed], position - (at[seed] - self.starts[owner[seed]])], 1))
-        return np.unique(np.concatenate(found), axis=0)
+            begin = position - (at[seed] - self.starts[owner[seed]])
+            found.append(np.unique((text * items + owner[seed]) * width + begin + longest))
+        pair, begin = np.divmod(np.unique(np.concatenate(found)), width)
+        return self._with_enough_equal(words, starts, np.stack([*np.divmod(pair, max(items, 1)), begin - longest], 1))
+
+    def _with_enough_equal(self, words: np.ndarray, starts: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """The alignments with as many equal words as the shortest overlap has.
+
+        A phrase that many items share proposes all of them; most end here, where many are compared at once.
+        """
+        text, item, begin = found.T
+        own = self.starts[item]
+        size = self.starts[item + 1] - own
+        low = np.maximum(begin, starts[text])
+        n = np.minimum(begin + size, starts[text + 1]) - low
+        least = np.minimum(LEAST_WORDS, size)
+        long_ = np.flatnonzero(n >= least)
+        equal, ends, at = np.full(len(found), -1), np.cumsum(n[long_]), 0
+        while at < len(long_):
+            stop = max(at + 1, int(np.searchsorted(ends, ends[at] - n[long_[at]] + _COMPARED, "right")))
+            part = long_[at:stop]
+            first = np.cumsum(n[part]) - n[part]
+            place = np.arange(n[part].sum()) + np.repeat(low[part] - first, n[part])
+            same = words[place] == self.words[place - np.repeat(begin[part] - own[part], n[part])]
+            equal[part] = np.add.reduceat(same.astype(np.int64), first)
+            at = stop
+        return found[equal >= LEAST_EQUAL * least]
 
     def overlap(self, words: np.ndarray, first: int, last: int, item: int, begin: int) -> tuple[int, int, int] | None:
         """The aligned stretch with the most equal words: where it begins in the text, its words, the equal ones."""
@@ -110,7 +140,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
 
     `start` is the overlap's first word in the document, `words` its length and `equal_words` how
     many of them are the item's own; the longest overlap of a document and an item counts. Items
-    and documents without text overlap with nothing, nor do items of fewer than five words. Rows
+    and documents without text overlap with nothing, nor do items of fewer than five words. An item of
+    fewer than twelve words of which one was replaced may have no seed left and be missed. Rows
     that repeat give repeated results. A document row without an id gets the stand-in `id` of
     `rows.known_id`; `text_key` tells the texts of a repeated id apart.
     """

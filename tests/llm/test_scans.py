@@ -1,11 +1,15 @@
 """Personal data, secrets, benchmark passages and quality. All personal data and credentials here are made up for the tests."""
 
 import json
+import random
 import re
 from base64 import b64encode, urlsafe_b64encode
+from collections import defaultdict
 from hashlib import sha256
 
-from glossa.llm import decontamination, personal_data, quality, secrets
+import pytest
+
+from glossa.llm import decontamination, personal_data, quality, secrets, token_file
 from glossa.session import read_table
 from tests.llm.conftest import words
 
@@ -45,8 +49,22 @@ def _same_spans(spark, sf, tmp_path, report, kinds):
     docs = read_table(spark, sf, "documents").select("doc_id", "text").unionByName(
         spark.createDataFrame([(10**9 + i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string"))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    got = {r.doc_id: r.base_sha256 for r in report(spark, str(tmp_path)).collect()}
-    assert got == {r.doc_id: _digest(r.text, kinds) for r in docs.collect()}
+    got = {r.doc_id: r for r in report(spark, str(tmp_path)).collect()}
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    assert {i: r.base_sha256 for i, r in got.items()} == {i: _digest(t, kinds) for i, t in texts.items()}
+    for i, r in got.items():
+        base = [f"{name}:{m.start()}:{m.end()}" for name, p, ok in kinds for m in re.finditer(p, texts[i] or "") if ok(m)]
+        assert [r[f"n_{name}"] for name, _, _ in kinds] == [sum(x.startswith(f"{name}:") for x in base) for name, _, _ in kinds]
+        assert set(base) <= set(r.spans.split(","))
+
+
+@pytest.mark.parametrize("report", [personal_data.personal_data_report, secrets.secret_report, token_file.token_file_report])
+def test_reports_of_no_rows_and_of_repeated_ones(spark, report, tmp_path):
+    rows = [(1, "a@b.co password=hunter22"), (1, "a@b.co password=hunter22"), (1, "other"), (None, "no id"), (None, None)]
+    for name, found in (("none", []), ("some", rows)):
+        spark.createDataFrame(found, "doc_id long, text string").write.parquet(str(tmp_path / name / "documents.parquet"))
+        got = [r.doc_id for r in report(spark, str(tmp_path / name)).collect()]
+        assert sorted(map(str, got)) == sorted(str(r[0]) for r in found)
 
 
 def test_personal_data_equals_plain_patterns(spark, sf0001, tmp_path):
@@ -118,6 +136,61 @@ def test_benchmark_passages_with_replaced_words(spark, odd_docs, no_docs):
     assert decontamination.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def _overlaps(text, item):
+    """Whether any stretch of any alignment has enough words and enough equal ones."""
+    least = min(12, len(item))
+    for begin in range(-len(item), len(text)):
+        pairs = [text[begin + i] == w for i, w in enumerate(item) if 0 <= begin + i < len(text)]
+        if sum(pairs) >= 0.75 * least and any(
+                sum(pairs[a:b]) >= 0.75 * (b - a) for a in range(len(pairs)) for b in range(a + least, len(pairs) + 1)):
+            return True
+    return False
+
+
+def test_benchmark_overlaps_equal_brute_force(spark, monkeypatch):
+    """Made-up texts: items that share a phrase, and documents with whole, partly replaced and cut items."""
+    monkeypatch.setattr(decontamination, "_COMPARED", 100)
+    rng = random.Random(5)
+    shared = words(0, 8).split()
+    items = {i: rng.choices(words(0, 400).split(), k=rng.choice([6, 9, 20, 30])) + shared * (i % 2) for i in range(25)}
+    docs = {}
+    for i in range(120):
+        part = list(items[i % 25])
+        for at in rng.sample(range(len(part)), len(part) * (i % 4) // 8):
+            part[at] = "replaced"
+        docs[i] = rng.choices(words(0, 400).split(), k=i % 9) + part[i % 5 :] + rng.choices(words(0, 400).split(), k=5) + shared * (i % 3)
+    table = lambda rows, key: spark.createDataFrame([(i, " ".join(t)) for i, t in rows.items()], f"{key} long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(table(docs, "doc_id"), table(items, "item_id")).collect()}
+    want = {(d, i) for d, text in docs.items() for i, item in items.items() if _overlaps(text, item)}
+    assert got <= want and len(want) > 60
+    # A seed needs five equal words in one of its patterns, which a very short item with a replaced word may not have.
+    assert all(len(items[i]) < 12 and "replaced" in docs[d] for d, i in want - got) and len(got) >= 0.95 * len(want)
+
+
+def test_site_records_equal_plain_sums(spark):
+    rng = random.Random(2)
+    rows = [(f"h{rng.randrange(6)}", f"p{rng.randrange(3)}", rng.random() ** (1 + k % 3), rng.random() / 9) for k in range(400)]
+    rates = {"good": 0.4, "toxic": 0.05}
+    got = quality.site_posteriors(spark.createDataFrame(rows, "host string, path string, good double, toxic double"), rates).collect()
+
+    def strength(groups, rate):
+        total = sum(map(len, groups))
+        spread = sum(len(g) * (sum(g) / len(g) - rate) ** 2 for g in groups) / total
+        return min(max(rate * (1 - rate) / max(spread - rate * (1 - rate) * len(groups) / total, 1e-9) - 1, 1), 1e6)
+
+    assert len(got) == len({r[:2] for r in rows})
+    for k, (name, rate) in enumerate(rates.items(), 2):
+        hosts, paths = defaultdict(list), defaultdict(list)
+        for r in rows:
+            hosts[r[0]].append(r[k])
+            paths[r[:2]].append(r[k])
+        a, b = strength(hosts.values(), rate), strength(paths.values(), rate)
+        for r in got:
+            own, host = paths[r.host, r.path], hosts[r.host]
+            assert r.n == len(own) and r[name] == pytest.approx(sum(own)) and r[f"{name}_strength"] == pytest.approx(b)
+            assert r[f"{name}_host"] == pytest.approx((sum(host) + a * rate) / (len(host) + a))
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     docs, labels = read_table(spark, sf001, "documents"), read_table(spark, sf001, "labels")
     got = quality.assess(docs, labels.where("doc_id % 3 != 0"))
