@@ -7,7 +7,9 @@ vocabulary is bounded by `max_tokens`, which is what makes broadcasting it safe.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -86,22 +88,40 @@ def _vocab_side(vocab: DataFrame, known_small: bool) -> DataFrame:
     return F.broadcast(side) if known_small else side
 
 
+def token_ids(tokens: Column, vocab: DataFrame, unk_id: int = UNK_ID) -> Column:
+    """The ids of an array of tokens, looked up in a vocabulary that every task holds; [] for null."""
+    entries = vocab.select("token", F.col("token_id").cast("int").alias("token_id")).toArrow().combine_chunks()
+    known = vocab.sparkSession.sparkContext.broadcast(entries)
+
+    @F.arrow_udf("array<int>")
+    def look_up(lists: pa.Array) -> pa.Array:
+        at = pc.index_in(lists.flatten(), value_set=known.value["token"].combine_chunks())
+        ids = pc.fill_null(known.value["token_id"].combine_chunks().take(at), unk_id)
+        ends = pc.cumulative_sum(pc.list_value_length(lists))
+        return pa.ListArray.from_arrays(pa.concat_arrays([pa.array([0], pa.int32()), ends.cast(pa.int32())]), ids)
+
+    return look_up(F.coalesce(tokens, F.array().cast("array<string>")))
+
+
 def encode_tokens(docs: DataFrame, vocab: DataFrame, key: str = "article_id", tokens: str = "tokens",
                   max_length: int | None = None, vocab_is_small: bool = True,
                   unk_id: int = UNK_ID, keep: list[str] | None = None) -> DataFrame:
     """(key, keep..., ids): each token's id in `vocab`, else `unk_id`, in token order.
 
-    With max_length the tokens are cut before the lookup. The lookup is an explode, a
-    broadcast hash join and a regroup by key, which needs no shuffle when `docs` is
-    already partitioned by key. A document without tokens gives [].
+    With max_length the tokens are cut before the lookup. A small vocabulary goes to every task, which
+    encodes documents where they are. Otherwise tokens are joined with it and regrouped by key; the kept columns
+    join afterwards, so that no token carries them. A document without tokens gives [].
     """
     toks = F.col(tokens) if max_length is None else F.slice(tokens, 1, max_length)
     keep = keep or []
-    exploded = docs.select(key, *keep, F.posexplode_outer(toks).alias("_p", "token"))
-    looked = exploded.join(_vocab_side(vocab, vocab_is_small), "token", "left")
+    if vocab_is_small:
+        return docs.select(key, *keep, token_ids(toks, vocab, unk_id).alias("ids"))
+    exploded = docs.select(key, F.posexplode_outer(toks).alias("_p", "token"))
+    looked = exploded.join(_vocab_side(vocab, False), "token", "left")
     item = F.when(F.col("_p").isNotNull(), F.struct("_p", F.coalesce("_id", F.lit(unk_id)).alias("_id")))
-    grouped = looked.groupBy(key, *keep).agg(F.array_sort(F.collect_list(item)).alias("_pairs"))
-    return grouped.select(key, *keep, F.transform("_pairs", lambda x: x["_id"]).cast("array<int>").alias("ids"))
+    grouped = looked.groupBy(F.col(key).alias("_key")).agg(F.array_sort(F.collect_list(item)).alias("_pairs"))
+    ids = grouped.select("_key", F.transform("_pairs", lambda x: x["_id"]).cast("array<int>").alias("ids"))
+    return docs.select(key, *keep).join(ids, F.col(key).eqNullSafe(F.col("_key"))).select(key, *keep, "ids")
 
 
 def pad_ids(ids, length: int, pad_id: int = PAD_ID):

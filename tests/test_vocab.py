@@ -35,6 +35,14 @@ def test_encode_tokens_unpadded_and_empty(spark):
     assert got == {0: [2, 3, 2], 1: [4, 3, 1], 2: []}
 
 
+def test_encoding_copies_no_kept_column_for_each_token(spark):
+    docs = _docs(spark)
+    vocab = V.build_vocab(docs, max_tokens=5)
+    small, large = (V.encode_and_pad(docs, vocab, 4, vocab_is_small=s, keep=["tokens"]) for s in (True, False))
+    assert sorted(small.collect()) == sorted(large.collect())
+    assert "Generate" not in small._jdf.queryExecution().executedPlan().toString()
+
+
 def test_token_counts(spark):
     got = {r.token: (r.n, r.n_docs, r.first_article_id) for r in V.token_counts(_docs(spark)).collect()}
     assert got == {"a": (2, 2, 0), "b": (2, 1, 0), "c": (1, 1, 1), "d": (1, 1, 1)}
