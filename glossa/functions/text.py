@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Python's `str.isspace` set of white-space code points, written as a Java regex class
-# body: U+0009-000D, U+001C-0020, U+0085, U+00A0, U+1680, U+2000-200A, U+2028, U+2029,
-# U+202F, U+205F, U+3000. Java's `\s` is ASCII only, so it cannot be used.
-WHITESPACE = (
-    r"\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-)
+# Python's `str.isspace` set of white-space code points. Java's `\s` is ASCII only, so it cannot be used.
+# The ASCII part is written character by character, which Java looks up in one table; the rest stands
+# behind a range that ASCII characters fail at once. One class of all ranges takes ten times as long.
+_ASCII_SPACE = r"\x{09}\x{0a}\x{0b}\x{0c}\x{0d}\x{1c}\x{1d}\x{1e}\x{1f}\x{20}"
+_OTHER_SPACE = r"\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+WHITESPACE = _ASCII_SPACE + _OTHER_SPACE
+_NOT_ASCII = r"\x{80}-\x{10ffff}"
 
 # The same white-space set as individual characters, for trimming both ends.
 WHITESPACE_CHARS = (
@@ -25,9 +25,10 @@ WHITESPACE_CHARS = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_NOT_KEPT = f"[^a-z0-9{WHITESPACE}]"
-_SPACE_RUN = f"[{WHITESPACE}]+"
-_TOKEN = f"[^{WHITESPACE}]+"
+_ASCII_KEPT = "abcdefghijklmnopqrstuvwxyz0123456789\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f "
+_ASCII_DELETED = "[" + "".join(f"\\x{{{c:02x}}}" for c in range(128) if chr(c) not in _ASCII_KEPT) + "]+"
+_OTHER_DELETED = f"[{_NOT_ASCII}&&[^{_OTHER_SPACE}]]+"
+_SPACE_RUN = f"(?:[{_ASCII_SPACE}]|[{_NOT_ASCII}&&[{_OTHER_SPACE}]])+"
 
 
 def _col(c) -> Column:
@@ -37,7 +38,7 @@ def _col(c) -> Column:
 def clean_text(text) -> Column:
     """Cleaned text; a null text cleans to the empty string."""
     lowered = F.lower(F.coalesce(_col(text), F.lit("")))
-    kept = F.regexp_replace(lowered, _NOT_KEPT, "")
+    kept = F.regexp_replace(F.regexp_replace(lowered, _ASCII_DELETED, ""), _OTHER_DELETED, "")
     return F.btrim(kept, F.lit(WHITESPACE_CHARS))
 
 
@@ -45,10 +46,10 @@ def tokenize(cleaned) -> Column:
     """Tokens of an already cleaned text, in order; never an empty token.
 
     Cleaned text has no white space at either end, so splitting on white-space runs
-    yields no empty token except for the empty text, which gives [].
+    yields no empty token except for the empty text, which gives []. The text is named only once here,
+    so that Spark doesn't clean it again for each mention.
     """
-    c = _col(cleaned)
-    return F.when(c == "", F.array().cast("array<string>")).otherwise(F.split(c, _SPACE_RUN))
+    return F.array_remove(F.split(_col(cleaned), _SPACE_RUN), "")
 
 
 def tokens_of(text) -> Column:

@@ -59,6 +59,11 @@ def test_no_python_udf_in_text_plan(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_a_text_is_cleaned_once_for_its_tokens(spark):
+    df = spark.createDataFrame([("x y",)], "t string").select(tokenize(clean_text("t")).alias("tokens"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("lower(") == 1
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=40), min_size=1, max_size=60))
 def test_property_tokens_are_plain_words_of_the_cleaned_text(spark, texts):
