@@ -64,3 +64,13 @@ def test_vocab_matches_python_counter_on_random_corpus(spark):
     ranked = sorted(counts, key=lambda t: (-counts[t], first[t]))[:18]
     got = V.build_vocab(df, max_tokens=20).where(F.col("token_id") >= 2).orderBy("token_id").collect()
     assert [r.token for r in got] == ranked
+
+
+def test_counting_keeps_no_row_for_each_token_of_a_document(spark, monkeypatch):
+    monkeypatch.setattr(V, "PORTION_TOKENS", 3)
+    docs = spark.createDataFrame([(5, 0, ["b", "a", "b"]), (3, 1, ["c", "b"]), (4, 0, None), (2, 0, ["a", "b"]), (9, 1, [])],
+                                 "article_id long, part int, tokens array<string>")
+    counts = V.counts_by_token(docs, group="part")
+    assert sorted(counts.collect()) == [(0, "a", 2, 2, 2, 0), (0, "b", 3, 2, 2, 1), (1, "b", 1, 1, 3, 1), (1, "c", 1, 1, 3, 0)]
+    assert sorted(V.token_counts(docs).collect()) == [("a", 2, 2, 2), ("b", 4, 3, 2), ("c", 1, 1, 3)]
+    assert "Generate" not in V.token_counts(docs)._jdf.queryExecution().executedPlan().toString()
