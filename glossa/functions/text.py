@@ -28,7 +28,8 @@ WHITESPACE_CHARS = (
 _ASCII_KEPT = "abcdefghijklmnopqrstuvwxyz0123456789\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f "
 _ASCII_DELETED = "[" + "".join(f"\\x{{{c:02x}}}" for c in range(128) if chr(c) not in _ASCII_KEPT) + "]+"
 _OTHER_DELETED = f"[{_NOT_ASCII}&&[^{_OTHER_SPACE}]]+"
-_SPACE_RUN = f"(?:[{_ASCII_SPACE}]|[{_NOT_ASCII}&&[{_OTHER_SPACE}]])+"
+# Cleaned text has no other character beyond ASCII than white space.
+_SPACE_RUN = f"[{_ASCII_SPACE}{_NOT_ASCII}]+"
 
 
 def _col(c) -> Column:
