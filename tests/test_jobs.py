@@ -5,7 +5,9 @@ import json
 import math
 import os
 from collections import Counter
+from threading import Barrier
 
+import pytest
 from pyspark.sql import functions as F
 
 from glossa.operators.vocab import UNK_ID
@@ -98,3 +100,18 @@ def test_experiment_reports_both_networks_and_one_winner(spark, sf0001):
     winner = max(rows.values(), key=lambda r: (r.macro_f1, r.model))
     n = features.stratified_split(spark, sf0001).where(F.col("split") == "test").count()
     assert winner.is_best and all(abs(r.accuracy - (1 - r.n_errors / n)) < 1e-9 for r in rows.values())
+
+
+def test_experiment_trains_both_networks_at_once(spark, sf0001, monkeypatch):
+    class BothStarted(Exception):
+        pass
+
+    both = Barrier(2, timeout=60)
+
+    def started(*args, **settings):
+        both.wait()
+        raise BothStarted
+
+    monkeypatch.setattr(models, "train_and_measure", started)
+    with pytest.raises(BothStarted):
+        models.run_experiment(spark, sf0001)
